@@ -72,8 +72,16 @@ def out_of_range_labels(mail: DataFrame) -> DataFrame:
 
 def class_distribution(mail: DataFrame) -> DataFrame:
     """Count and percentage per class; classes 0 and 1 always present, others named 'other'."""
-    counts = label_counts(mail).select("label", "n")
-    spark = mail.sparkSession
+    return _shape_distribution(label_counts(mail).select("label", "n"))
+
+
+def class_distribution_of(prepared: DataFrame) -> DataFrame:
+    """``class_distribution`` of an already prepared table (integer ``label``)."""
+    return _shape_distribution(prepared.groupBy("label").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _shape_distribution(counts: DataFrame) -> DataFrame:
+    spark = counts.sparkSession
     floor = spark.createDataFrame([(0, 0), (1, 0)], "label long, n long")
     per = counts.unionByName(floor).groupBy("label").agg(F.sum("n").alias("n"))
     # Tiny table (one row per class): a global window is cheap here.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lurekit.functions import clean_corpus_text as corpus_cleaner
 from lurekit.operators import labels, prepare, terms
+from lurekit.plans import jobs
 from lurekit.plans.tables import read_table
 
 
@@ -169,3 +170,19 @@ def approx_top_words(spark: SparkSession, base: str, n: int = 20, k: int = 1) ->
 
 def eda_summary(spark: SparkSession, base: str) -> DataFrame:
     return terms.eda_summary(prepared(spark, base))
+
+
+def prepare_corpus(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.prepare_corpus(spark, base)
+
+
+def export_training_set(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.export_training_set(spark, base)
+
+
+def export_sample(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.export_sample(spark, base)
+
+
+def standardize_sms_export(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.standardize_sms_export(spark, base)

@@ -338,4 +338,11 @@ ORACLE_SQL = {
     "evaluate_model_table": EVALUATE_MODEL_TABLE_SQL,
     "confusion_matrix_by_mailbox": CONFUSION_MATRIX_BY_MAILBOX_SQL,
     "standardize_sms_export": SMS_PREPARED_SQL,
+    "score_stream": SCORE_BATCH_SQL,
+    "stream_rejected_requests": SPLIT_BLANK_REQUESTS_SQL,
+    "stream_verdict_counts": VERDICT_COUNTS_SQL,
+    "streaming_label_counts": LABEL_COUNTS_SQL,
+    "streaming_top_words": TOP_WORDS_SQL,
+    "export_training_set": TRAINING_SET_SQL,
+    "prepare_corpus": TRAINING_SET_SQL,
 }
