@@ -27,8 +27,11 @@ def write_training_csv(training: DataFrame, path: str) -> None:
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a training set written by ``write_training_csv``."""
-    return spark.read.schema(TRAINING_SCHEMA).option("header", True).option("multiLine", True).csv(path)
+    """Read a training set written by ``write_training_csv``; empty fields read as ''."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.schema(TRAINING_SCHEMA).option("header", True).csv(path)
+    return df.select(F.coalesce("text", F.lit("")).alias("text"), "label")
 
 
 def write_sample_csv(training: DataFrame, path: str, n: int = 100, seed: int = 42) -> bool:
