@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lurekit.functions import clean_corpus_text as corpus_cleaner
 from lurekit.operators import labels, prepare, terms
 from lurekit.plans import jobs
-from lurekit.plans.tables import read_table
+from lurekit.plans.tables import read_table, ship_package
 
 
 def mail(spark: SparkSession, base: str) -> DataFrame:
@@ -165,6 +165,7 @@ def term_weights(spark: SparkSession, base: str, max_words: int = 100) -> DataFr
 
 
 def approx_top_words(spark: SparkSession, base: str, n: int = 20, k: int = 1) -> DataFrame:
+    ship_package(spark)
     return terms.approx_top_words(prepared(spark, base), n, k)
 
 

@@ -46,3 +46,27 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
         base = tempfile.mkdtemp(prefix="run-")
         spark.conf.set("spark.checkpoint.dir", base)
     return os.path.join(base.removeprefix("file:"), f"{purpose}-{uuid.uuid4().hex}")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for jobs that run Python on executors).
+
+    Zips the installed package once per application into the shared checkpoint
+    folder and adds it with ``addPyFile``, which distributes it to executors.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    import shutil
+
+    import lurekit
+
+    pkg_dir = os.path.dirname(os.path.abspath(lurekit.__file__))
+    target = work_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "lurekit"), "zip", os.path.dirname(pkg_dir), "lurekit")
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
