@@ -208,12 +208,22 @@ def empty_cleaned_texts(mail: DataFrame) -> DataFrame:
 
 
 def cleaner_disagreement(mail: DataFrame) -> DataFrame:
-    """Messages whose preparation-cleaned and scoring-cleaned bodies differ."""
+    """Messages whose preparation-cleaned and scoring-cleaned bodies differ.
+
+    Both cleaned texts come out of a one-row generator, so the filter on them
+    stays above it and each cleaner runs once per message (a filter on a plain
+    projection would be pushed below it and evaluate both cleaners twice).
+    """
     both = mail.where(F.col("body").isNotNull()).select(
         "msg_id",
         normalize_label("category").alias("label"),
-        clean_corpus_text("body").alias("corpus_text"),
-        clean_scoring_text("body").alias("scoring_text"),
+        F.inline(
+            F.array(
+                F.struct(
+                    clean_corpus_text("body").alias("corpus_text"), clean_scoring_text("body").alias("scoring_text")
+                )
+            )
+        ),
     )
     return both.where(F.col("corpus_text") != F.col("scoring_text"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lurekit.functions import is_content_word, is_stop_word
 from lurekit.operators.keys import row_order_key
+from lurekit.operators.reuse import materialize
 
 WORD_CLOUD_MIN_CHARS = 10
 COLLOCATION_THRESHOLD = 30.0
@@ -56,26 +57,25 @@ def word_frequencies(prepared: DataFrame, k: int = 1) -> DataFrame:
 def _ranked_words(prepared: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group and word: count and first sight (packed row key, word index).
 
-    Counts come from every occurrence; first sight from each message's distinct
-    words (``array_distinct`` keeps first occurrences in text order), so the
-    word index only has to be compared within one message.  Both are hash
-    aggregations on the same keys, so the join between them needs no extra
-    shuffle.
+    One generator emits, per message, a row for every occurrence (to count)
+    and a row for each distinct word with the index of its first occurrence
+    (``array_distinct`` keeps first occurrences in text order), so the word
+    index only has to be compared within one message.  A single hash
+    aggregation then yields the count and the earliest (row key, index); the
+    cleaned text is computed once and shuffled once.
     """
     words = prepared.select(
         *group, row_order_key("ingested_at", "msg_id").alias("row_key"), content_words().alias("cw")
     )
-    counts = (
-        words.select(*group, F.explode("cw").alias("word"))
-        .groupBy(*group, "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    first = (
-        words.select(*group, "row_key", F.posexplode(F.array_distinct("cw")).alias("first_pos", "word"))
-        .groupBy(*group, "word")
-        .agg(F.min("row_key").alias("first_key"), F.min_by("first_pos", "row_key").alias("first_pos"))
+    occurrences = F.transform("cw", lambda w: F.struct(w.alias("word"), F.lit(None).cast("int").alias("first_pos")))
+    firsts = F.transform(F.array_distinct("cw"), lambda w, i: F.struct(w.alias("word"), i.alias("first_pos")))
+    rows = words.select(*group, "row_key", F.explode(F.concat(occurrences, firsts)).alias("t"))
+    first_row = F.when(F.col("t.first_pos").isNotNull(), F.col("row_key"))
+    return rows.groupBy(*group, F.col("t.word").alias("word")).agg(
+        F.count_if(F.col("t.first_pos").isNull()).alias("n"),
+        F.min(first_row).alias("first_key"),
+        F.min_by("t.first_pos", first_row).alias("first_pos"),
     )
-    return counts.join(first, [*group, "word"])
 
 
 def top_words(prepared: DataFrame, n: int = 20, k: int = 1) -> DataFrame:
@@ -241,25 +241,54 @@ def _llr(c12: Column, c1: Column, c2: Column, big_n: Column) -> Column:
     return F.when((c1 == big_n) | (c2 == big_n), F.lit(0.0)).otherwise(score)
 
 
-def _non_stop_counts(prepared: DataFrame) -> DataFrame:
-    toks = prepared.select("label", F.explode(_tokens(F.col("cleaned_text"))).alias("word")).where(
-        (F.col("word") != "") & ~is_stop_word("word")
+def class_token_stats(prepared: DataFrame) -> DataFrame:
+    """One aggregation holding everything the collocation and word-cloud jobs need.
+
+    Each message emits one document row (first and second null, with its
+    cleaned length), one row per non-stop token (second null) and one row per
+    adjacent non-stop pair.  Grouping by (label, first, second) gives document
+    totals, word counts and pair counts from a single scan and shuffle; the
+    jobs below only filter and join this small aggregate, so Spark reuses its
+    shuffle instead of cleaning the text again for each branch.
+    """
+    toks = _tokens(F.col("cleaned_text"))
+    unigrams = F.transform(
+        F.filter(toks, lambda w: (w != "") & ~is_stop_word(w)),
+        lambda w: F.struct(w.alias("first"), F.lit(None).cast("string").alias("second"), F.lit(None).cast("long").alias("len")),
+    )
+    pairs = F.transform(
+        _pairs(F.col("cleaned_text")),
+        lambda p: F.struct(p["first"].alias("first"), p["second"].alias("second"), F.lit(None).cast("long").alias("len")),
+    )
+    doc = F.array(
+        F.struct(
+            F.lit(None).cast("string").alias("first"),
+            F.lit(None).cast("string").alias("second"),
+            F.col("text_length").cast("long").alias("len"),
+        )
+    )
+    rows = prepared.select("label", F.explode(F.concat(doc, unigrams, pairs)).alias("t"))
+    return rows.groupBy("label", F.col("t.first").alias("first"), F.col("t.second").alias("second")).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum("t.len").alias("chars"),
+        F.count_if(F.col("t.len") > 0).alias("non_empty"),
     )
-    return toks.groupBy("label", "word").agg(F.count(F.lit(1)).alias("c"))
 
 
-def collocations(prepared: DataFrame, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
-    """Word pairs of each class scoring above ``threshold`` by log-likelihood ratio.
+def _eligible(stats: DataFrame) -> DataFrame:
+    docs = stats.where(F.col("first").isNull())
+    n_chars = F.greatest(F.col("chars") + F.col("non_empty") - 1, F.lit(0))
+    return docs.where(n_chars >= WORD_CLOUD_MIN_CHARS).select("label")
 
-    Only classes whose corpus is long enough for a word cloud take part.  Word
-    counts, pair counts and class totals are three aggregations joined on the
-    class and word keys; nothing is collected.
-    """
-    eligible = class_corpus(prepared).where("has_text").select("label")
-    prep = prepared.join(eligible, "label", "left_semi")
-    words = _non_stop_counts(prep)
+
+def _scored_pairs(stats: DataFrame, threshold: float) -> DataFrame:
+    eligible = _eligible(stats)
+    words = stats.where(F.col("first").isNotNull() & F.col("second").isNull()).join(eligible, "label", "left_semi")
+    words = words.select("label", F.col("first").alias("word"), "c")
     totals = words.groupBy("label").agg(F.sum("c").alias("total_tokens"))
-    pairs = pair_counts(prep)
+    pairs = stats.where(F.col("second").isNotNull()).join(eligible, "label", "left_semi").select(
+        "label", "first", "second", F.col("c").alias("n")
+    )
     w1 = words.select("label", F.col("word").alias("first"), F.col("c").alias("c1"))
     w2 = words.select("label", F.col("word").alias("second"), F.col("c").alias("c2"))
     scored = (
@@ -279,7 +308,18 @@ def collocations(prepared: DataFrame, threshold: float = COLLOCATION_THRESHOLD)
             ).alias("score"),
         )
     )
-    return scored.where(F.col("score") > threshold)
+    return scored.where(F.col("score") > threshold), words
+
+
+def collocations(prepared: DataFrame, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
+    """Word pairs of each class scoring above ``threshold`` by log-likelihood ratio.
+
+    Only classes whose corpus is long enough for a word cloud take part.  Word
+    counts, pair counts and class totals come from ``class_token_stats``;
+    nothing is collected.
+    """
+    scored, _ = _scored_pairs(materialize(class_token_stats(prepared)), threshold)
+    return scored
 
 
 def term_weights(prepared: DataFrame, max_words: int = 100, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
@@ -289,9 +329,7 @@ def term_weights(prepared: DataFrame, max_words: int = 100, threshold: float = C
     the class, plus collocated pairs (see ``collocations``) whose count is taken
     from both of their words.  ``weight`` is ``n`` over the class's largest ``n``.
     """
-    eligible = class_corpus(prepared).where("has_text").select("label")
-    prep = prepared.join(eligible, "label", "left_semi")
-    words = _non_stop_counts(prep)
+    pairs, words = _scored_pairs(materialize(class_token_stats(prepared)), threshold)
     singular = F.expr("substring(word, 1, length(word) - 1)")
     plural = words.where(F.col("word").endswith("s") & ~F.col("word").endswith("ss") & (F.length("word") > 1))
     folds = plural.select("label", "word", singular.alias("to")).join(
@@ -303,7 +341,6 @@ def term_weights(prepared: DataFrame, max_words: int = 100, threshold: float = C
         .groupBy("label", "word")
         .agg(F.sum("c").alias("c"))
     )
-    pairs = collocations(prepared, threshold)
     taken = (
         pairs.select("label", F.explode(F.array("first", "second")).alias("word"), "n")
         .join(folds, ["label", "word"], "left")
