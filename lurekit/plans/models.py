@@ -16,6 +16,7 @@ def fit_and_save(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
     model, held = classifier.train(read_table(spark, base, "mail_messages"))
     path = os.path.join(work_dir(spark, "classifier"), "model")
     model.write().overwrite().save(path)
+    classifier.quality(held).write.parquet(os.path.join(os.path.dirname(path), "held_out_quality"))
     return path, held
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lurekit.functions import clean_scoring_text as scoring_cleaner
 from lurekit.operators import scoring
-from lurekit.plans.tables import read_table, table_path
+from lurekit.plans.tables import read_table, table_path, work_dir
 
 
 def requests(spark: SparkSession, base: str) -> DataFrame:
@@ -39,7 +41,12 @@ def predict_class(spark: SparkSession, base: str, model_id: int = scoring.DEFAUL
 
 
 def score_batch(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
-    return scoring.score_batch(requests(spark, base), models(spark, base), model_id)
+    """Score the request table: verdicts and quarantined rejects are written as Parquet tables."""
+    out = work_dir(spark, "score-batch")
+    verdicts, rejects = scoring.score(requests(spark, base), models(spark, base), model_id)
+    rejects.select("request_id", "received_at", "email_text", "reason").write.parquet(os.path.join(out, "rejects"))
+    verdicts.select("request_id", "label", "confidence", "is_phishing").write.parquet(os.path.join(out, "verdicts"))
+    return spark.read.parquet(os.path.join(out, "verdicts"))
 
 
 def score_all_models(spark: SparkSession, base: str) -> DataFrame:
