@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurekit.functions import clean_corpus_text as corpus_cleaner
-from lurekit.operators import labels, prepare, terms
+from lurekit.operators import labels, monitoring, prepare, terms
 from lurekit.plans import jobs
 from lurekit.plans.tables import read_table, ship_package
 
@@ -187,3 +187,11 @@ def export_sample(spark: SparkSession, base: str) -> DataFrame:
 
 def standardize_sms_export(spark: SparkSession, base: str) -> DataFrame:
     return jobs.standardize_sms_export(spark, base)
+
+
+def duplicate_exports(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.duplicate_exports(mail(spark, base))
+
+
+def late_arrivals_by_mailbox(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.late_arrivals_by_mailbox(mail(spark, base))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lurekit.functions import clean_scoring_text as scoring_cleaner
-from lurekit.operators import scoring
+from lurekit.operators import monitoring, scoring
 from lurekit.plans.tables import read_table, table_path, work_dir
 
 
@@ -67,3 +67,7 @@ def evaluate_model_table(spark: SparkSession, base: str) -> DataFrame:
 
 def confusion_matrix_by_mailbox(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
     return scoring.confusion_matrix_by_mailbox(read_table(spark, base, "mail_messages"), models(spark, base), model_id)
+
+
+def verdict_drift_by_day(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
+    return monitoring.verdict_drift_by_day(requests(spark, base), models(spark, base), model_id)

@@ -298,7 +298,25 @@ SELECT v2 AS text, {label_of('v1')} AS label, {corpus_clean('v2')} AS cleaned_te
     AS word_count
 FROM sms_export"""
 
+DUPLICATE_EXPORTS_SQL = """
+SELECT mailbox, count(*)::BIGINT AS n_rows, count(DISTINCT msg_id)::BIGINT AS n_messages,
+  (count(*) - count(DISTINCT msg_id))::BIGINT AS n_copies,
+  100.0 * (count(*) - count(DISTINCT msg_id)) / count(*) AS pct_copies
+FROM mail_messages GROUP BY mailbox"""
+
+VERDICT_DRIFT_BY_DAY_SQL = f"""WITH {VALID},
+scored AS (SELECT CAST(timezone('UTC', r.received_at) AS DATE) AS day, r.client_app, (v.z > 0)::INTEGER AS p, 0 AS r
+           FROM valid r JOIN scores v ON v.rid = r.rid AND v.model_id = 9001),
+rejected AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, client_app, 0 AS p, 1 AS r
+             FROM score_requests WHERE NOT {not_blank('email_text')}),
+per AS (SELECT day, client_app, count(*)::BIGINT AS n_requests, sum(r)::BIGINT AS n_rejected,
+          sum(p)::BIGINT AS n_phishing FROM (SELECT * FROM scored UNION ALL SELECT * FROM rejected) GROUP BY 1, 2)
+SELECT *, CASE WHEN n_requests - n_rejected > 0 THEN 100.0 * n_phishing / (n_requests - n_rejected) END
+  AS pct_phishing FROM per"""
+
 ORACLE_SQL = {
+    "duplicate_exports": DUPLICATE_EXPORTS_SQL,
+    "verdict_drift_by_day": VERDICT_DRIFT_BY_DAY_SQL,
     "label_counts": LABEL_COUNTS_SQL,
     "distinct_labels": DISTINCT_LABELS_SQL,
     "class_distribution": CLASS_DISTRIBUTION_SQL,
