@@ -130,8 +130,8 @@ def vectorize(valid: DataFrame, model: LinearModel, text_col: str = "email_text"
 
 
 def _scored(valid: DataFrame, model: LinearModel, text_col: str) -> DataFrame:
-    present = present_terms(scoring_words(text_col), model)
-    return valid.withColumn("z", linear_score(present, model))
+    present = valid.withColumn("_present", present_terms(scoring_words(text_col), model))
+    return present.withColumn("z", linear_score(F.col("_present"), model)).drop("_present")
 
 
 def _scored_by_join(
@@ -188,19 +188,26 @@ def vectorize_messages(requests: DataFrame, models: DataFrame, model_id: int = D
     return vectorize(valid, model)
 
 
-def _all_model_scores(valid: DataFrame, models: list[LinearModel], text_col: str) -> Column:
-    words = scoring_words(text_col)
-    per_model = []
-    for m in models:
-        present = present_terms(words, m)
-        per_model.append(
-            F.struct(
-                F.lit(m.model_id).cast("long").alias("model_id"),
-                present.alias("present"),
-                linear_score(present, m).alias("z"),
-            )
+def _all_model_scores(valid: DataFrame, models: list[LinearModel], text_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus one row per model: struct ``s`` of model_id, present terms and z.
+
+    The cleaned words are computed once per row as a column and each model's
+    present terms once per model; Catalyst does not inline a costly column that
+    later expressions reference more than once.
+    """
+    words = valid.select(*keep, scoring_words(text_col).alias("_words"))
+    present = words.select(
+        *keep, *[present_terms(F.col("_words"), m).alias(f"_p{i}") for i, m in enumerate(models)]
+    )
+    per_model = [
+        F.struct(
+            F.lit(m.model_id).cast("long").alias("model_id"),
+            F.col(f"_p{i}").alias("present"),
+            linear_score(F.col(f"_p{i}"), m).alias("z"),
         )
-    return F.explode(F.array(*per_model))
+        for i, m in enumerate(models)
+    ]
+    return present.select(*keep, F.explode(F.array(*per_model)).alias("s"))
 
 
 def score_all_models(requests: DataFrame, models: DataFrame, text_col: str = "email_text") -> DataFrame:
@@ -209,7 +216,7 @@ def score_all_models(requests: DataFrame, models: DataFrame, text_col: str = "em
     loaded = load_models(models)
     if not loaded:
         return valid.select("request_id").limit(0)
-    scored = valid.select("request_id", _all_model_scores(valid, loaded, text_col).alias("s"))
+    scored = _all_model_scores(valid, loaded, text_col, ["request_id"])
     return scored.select("request_id", "s.model_id", "s.z", *verdict_columns(F.col("s.z")))
 
 
@@ -221,7 +228,7 @@ def term_hit_counts(requests: DataFrame, models: DataFrame, text_col: str = "ema
     if not loaded:
         return terms.withColumn("n_requests", F.lit(0).cast("long"))
     hits = (
-        valid.select(_all_model_scores(valid, loaded, text_col).alias("s"))
+        _all_model_scores(valid, loaded, text_col, [])
         .select("s.model_id", F.explode("s.present").alias("term"))
         .groupBy("model_id", "term")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -262,7 +269,7 @@ def evaluate_model_table(mail: DataFrame, models: DataFrame) -> DataFrame:
     rows = _labelled_rows(mail)
     if not loaded:
         return rows.select(F.lit(None).cast("long").alias("model_id")).limit(0)
-    preds = rows.select("label", _all_model_scores(rows, loaded, "body").alias("s")).select(
+    preds = _all_model_scores(rows, loaded, "body", ["label"]).select(
         "label", "s.model_id", (F.col("s.z") > 0).cast("int").alias("prediction")
     )
     lab, pred = F.col("label"), F.col("prediction")
