@@ -67,14 +67,14 @@ def run_preparation(spark: SparkSession, raw: DataFrame, out_dir: str) -> Prepar
 
 def prepare_corpus(spark: SparkSession, base: str) -> DataFrame:
     """The whole preparation run over ``mail_messages``; returns the written training set."""
-    result = run_preparation(spark, read_table(spark, base, "mail_messages"), work_dir(spark, "prepare-corpus"))
+    result = run_preparation(spark, read_table(spark, base, "mail_messages", spread=True), work_dir(spark, "prepare-corpus"))
     return read_training_csv(spark, result.training_path)
 
 
 def export_training_set(spark: SparkSession, base: str) -> DataFrame:
     """Write the training set of ``mail_messages`` as CSV and read it back."""
     path = os.path.join(work_dir(spark, "training-set"), "clean_training_data")
-    prepared = prepare.prepare_messages(read_table(spark, base, "mail_messages"))
+    prepared = prepare.prepare_messages(read_table(spark, base, "mail_messages", spread=True))
     write_training_csv(prepare.training_set(prepared), path)
     return read_training_csv(spark, path)
 
@@ -82,7 +82,7 @@ def export_training_set(spark: SparkSession, base: str) -> DataFrame:
 def export_sample(spark: SparkSession, base: str, n: int = 100, seed: int = 42) -> DataFrame:
     """Write the 100-row sample CSV when the training set is large enough; read it back."""
     path = os.path.join(work_dir(spark, "sample"), "sample_data")
-    prepared = prepare.prepare_messages(read_table(spark, base, "mail_messages"))
+    prepared = prepare.prepare_messages(read_table(spark, base, "mail_messages", spread=True))
     rows = prepared.select("msg_id", F.col("cleaned_text").alias("text"), "label")
     if not write_sample_csv(rows, path, n, seed):
         return spark.createDataFrame([], "text string, label long")
@@ -91,7 +91,7 @@ def export_sample(spark: SparkSession, base: str, n: int = 100, seed: int = 42)
 
 def standardize_sms_export(spark: SparkSession, base: str) -> DataFrame:
     """Prepare the legacy two-column export, its columns bound by name or type."""
-    raw = read_table(spark, base, "sms_export")
+    raw = read_table(spark, base, "sms_export", spread=True)
     text_col, label_col, _, _ = prepare.bind_columns(raw.schema)
     return prepare.prepare(prepare.standardize(raw, text_col, label_col)).select(
         "text", "label", "cleaned_text", "text_length", "word_count"

@@ -17,12 +17,17 @@ from lurekit.plans import jobs
 from lurekit.plans.tables import read_table, ship_package
 
 
-def mail(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "mail_messages")
+def mail(spark: SparkSession, base: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, base, "mail_messages", spread)
+
+
+def cleaned_mail(spark: SparkSession, base: str) -> DataFrame:
+    """The raw table for jobs that clean text, spread over all cores."""
+    return mail(spark, base, spread=True)
 
 
 def prepared(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.prepare_messages(mail(spark, base))
+    return prepare.prepare_messages(cleaned_mail(spark, base))
 
 
 def distinct_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -62,11 +67,11 @@ def normalize_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_corpus_text(spark: SparkSession, base: str) -> DataFrame:
-    return mail(spark, base).select("msg_id", corpus_cleaner("body").alias("cleaned_text"))
+    return cleaned_mail(spark, base).select("msg_id", corpus_cleaner("body").alias("cleaned_text"))
 
 
 def text_measures(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.text_measures(mail(spark, base))
+    return prepare.text_measures(cleaned_mail(spark, base))
 
 
 def content_tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -88,15 +93,15 @@ def class_rows(spark: SparkSession, base: str, k: int = 1) -> DataFrame:
 
 
 def cleaner_disagreement(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.cleaner_disagreement(mail(spark, base))
+    return prepare.cleaner_disagreement(cleaned_mail(spark, base))
 
 
 def cleaner_skew_by_class(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.cleaner_skew_by_class(mail(spark, base))
+    return prepare.cleaner_skew_by_class(cleaned_mail(spark, base))
 
 
 def empty_cleaned_texts(spark: SparkSession, base: str) -> DataFrame:
-    return prepare.empty_cleaned_texts(mail(spark, base))
+    return prepare.empty_cleaned_texts(cleaned_mail(spark, base))
 
 
 def profile_table(spark: SparkSession, base: str) -> DataFrame:

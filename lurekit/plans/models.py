@@ -13,7 +13,7 @@ from lurekit.plans.tables import read_table, work_dir
 
 def fit_and_save(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
     """Fit on ``mail_messages`` with fold 0 held out; save the model. Returns (path, held-out rows)."""
-    model, held = classifier.train(read_table(spark, base, "mail_messages"))
+    model, held = classifier.train(read_table(spark, base, "mail_messages", spread=True))
     path = os.path.join(work_dir(spark, "classifier"), "model")
     model.write().overwrite().save(path)
     classifier.quality(held).write.parquet(os.path.join(os.path.dirname(path), "held_out_quality"))
@@ -31,11 +31,11 @@ def evaluate_fitted_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_validated_classifier(spark: SparkSession, base: str) -> DataFrame:
-    return classifier.cross_validate(read_table(spark, base, "mail_messages"))
+    return classifier.cross_validate(read_table(spark, base, "mail_messages", spread=True))
 
 
 def score_with_fitted(spark: SparkSession, base: str) -> DataFrame:
     path, _ = fit_and_save(spark, base)
     model = PipelineModel.load(path)
-    verdicts, _ = classifier.score_with_model(read_table(spark, base, "score_requests"), model)
+    verdicts, _ = classifier.score_with_model(read_table(spark, base, "score_requests", spread=True), model)
     return verdicts

@@ -12,7 +12,7 @@ from lurekit.plans.tables import read_table, table_path, work_dir
 
 
 def requests(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "score_requests")
+    return read_table(spark, base, "score_requests", spread=True)
 
 
 def models(spark: SparkSession, base: str) -> DataFrame:
@@ -62,11 +62,11 @@ def verdict_counts(spark: SparkSession, base: str, model_id: int = scoring.DEFAU
 
 
 def evaluate_model_table(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.evaluate_model_table(read_table(spark, base, "mail_messages"), models(spark, base))
+    return scoring.evaluate_model_table(read_table(spark, base, "mail_messages", spread=True), models(spark, base))
 
 
 def confusion_matrix_by_mailbox(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
-    return scoring.confusion_matrix_by_mailbox(read_table(spark, base, "mail_messages"), models(spark, base), model_id)
+    return scoring.confusion_matrix_by_mailbox(read_table(spark, base, "mail_messages", spread=True), models(spark, base), model_id)
 
 
 def verdict_drift_by_day(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:

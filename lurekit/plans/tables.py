@@ -18,17 +18,19 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan a table; spread it over the cluster's cores when it has few splits.
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """Scan a table; with ``spread``, use all cores even when it has few splits.
 
     Text cleaning is CPU-bound, so a table stored as one row group would leave
-    all but one core idle.  Large tables have many splits and are left as they
-    are, so no shuffle is added at scale.
+    all but one core idle; jobs that clean text ask for ``spread``.  Large
+    tables have at least as many splits as cores and are left as they are, so
+    no shuffle is added at scale.
     """
     df = spark.read.parquet(table_path(base, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
 
 
