@@ -36,3 +36,15 @@ def test_scoring_plan_is_one_narrow_stage(spark, sf001):
 def test_confidence_range(spark, sf001):
     rows = plans.score_all_models(spark, sf001).collect()
     assert all(0.5 <= r.confidence <= 1 for r in rows)
+
+
+def test_blank_requests_are_rejected_but_digits_are_scored(spark, sf001):
+    models = plans.models(spark, sf001)
+    # Made-up requests: null, empty, white space only, and text with no letters.
+    req = spark.createDataFrame(
+        [(1, None), (2, ""), (3, " \n"), (4, "12345")], "request_id long, email_text string"
+    )
+    verdicts, rejects = scoring.score(req, models)
+    assert sorted((r.request_id, r.reason) for r in rejects.collect()) == [(1, "null"), (2, "blank"), (3, "blank")]
+    (row,) = verdicts.collect()
+    assert row.request_id == 4 and row.z == -1.125 and row.label == "safe"

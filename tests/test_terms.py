@@ -155,3 +155,10 @@ def test_export_round_trip(spark, sf001, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, ts.collect()))
     with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().strip() == "text,label"
+
+
+def test_word_rankings_ignore_partitioning(spark, sf001):
+    p = mail.prepared(spark, sf001)
+    a = [tuple(r) for r in terms.top_words_per_class(p).orderBy("label", "rank").collect()]
+    b = [tuple(r) for r in terms.top_words_per_class(p.repartition(5)).orderBy("label", "rank").collect()]
+    assert a == b
