@@ -39,7 +39,7 @@ def labelled_rows(mail: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isin(0, 1)).withColumn("target", F.col("label").cast("double"))
 
 
-def pipeline(reg_param: float = REG_PARAM, max_iter: int = 50) -> Pipeline:
+def pipeline(reg_param: float = REG_PARAM, max_iter: int = 25) -> Pipeline:
     return Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
