@@ -30,12 +30,17 @@ class StreamSource:
     folder: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
+    spread: bool = False
 
     @staticmethod
     def of(path: str, max_files_per_trigger: int | None = None) -> "StreamSource":
-        """A folder as is; a single file becomes its folder plus a name filter."""
+        """A folder as is; a single file becomes its folder plus a name filter.
+
+        A single file arrives as one split, so its rows are spread over all
+        cores before the per-row work.
+        """
         if os.path.isfile(path) or path.endswith(".parquet") and not os.path.isdir(path):
-            return StreamSource(os.path.dirname(path), os.path.basename(path), max_files_per_trigger)
+            return StreamSource(os.path.dirname(path), os.path.basename(path), max_files_per_trigger, spread=True)
         return StreamSource(path, None, max_files_per_trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -45,7 +50,8 @@ class StreamSource:
             reader = reader.option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.folder)
+        df = reader.parquet(self.folder)
+        return df.repartition(spark.sparkContext.defaultParallelism) if self.spread else df
 
     def _schema(self, spark: SparkSession):
         path = os.path.join(self.folder, self.file_glob) if self.file_glob else self.folder
