@@ -9,6 +9,7 @@ lineage), then derive every report and export from that table.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,15 @@ def run_preparation(spark: SparkSession, raw: DataFrame, out_dir: str) -> Prepar
         "term_weights": terms.term_weights(prepared),
         "eda_summary": terms.eda_summary(prepared),
     }
-    paths = {}
-    for name, df in reports.items():
-        paths[name] = os.path.join(out_dir, "reports", name)
-        df.write.mode("overwrite").parquet(paths[name])
+    paths = {name: os.path.join(out_dir, "reports", name) for name in reports}
+
+    def write(name: str) -> None:
+        reports[name].write.mode("overwrite").parquet(paths[name])
+
+    # The reports are independent small jobs over the same prepared table;
+    # submitting them together lets the scheduler overlap their stages.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        list(pool.map(write, reports))
     return PreparationResult(out_dir, training_path, sample_path if wrote_sample else None, paths)
 
 
