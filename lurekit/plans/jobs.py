@@ -39,7 +39,7 @@ def prepare_table(raw: DataFrame) -> DataFrame:
 def run_preparation(spark: SparkSession, raw: DataFrame, out_dir: str) -> PreparationResult:
     """Prepare ``raw`` and write the training set, the sample and the reports under ``out_dir``."""
     prepared_path = os.path.join(out_dir, "prepared")
-    prepare_table(raw).write.mode("overwrite").parquet(prepared_path)
+    prepare_table(raw).write.parquet(prepared_path)
     prepared = spark.read.parquet(prepared_path)
 
     training_path = os.path.join(out_dir, "clean_training_data")
@@ -62,7 +62,7 @@ def run_preparation(spark: SparkSession, raw: DataFrame, out_dir: str) -> Prepar
     paths = {name: os.path.join(out_dir, "reports", name) for name in reports}
 
     def write(name: str) -> None:
-        reports[name].write.mode("overwrite").parquet(paths[name])
+        reports[name].write.parquet(paths[name])
 
     # The reports are independent small jobs over the same prepared table;
     # submitting them together lets the scheduler overlap their stages.

@@ -15,7 +15,7 @@ def fit_and_save(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
     """Fit on ``mail_messages`` with fold 0 held out; save the model. Returns (path, held-out rows)."""
     model, held = classifier.train(read_table(spark, base, "mail_messages", spread=True))
     path = os.path.join(work_dir(spark, "classifier"), "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     classifier.quality(held).write.parquet(os.path.join(os.path.dirname(path), "held_out_quality"))
     return path, held
 

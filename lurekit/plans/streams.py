@@ -57,7 +57,7 @@ def stream_verdict_counts(spark: SparkSession, base: str, model_id: int = scorin
     source = StreamSource.of(table_path(base, "score_requests")).read(spark)
     out = os.path.join(root, "counts")
     _wait(jobs.verdict_count_stream(source, _model(spark, base, model_id), out, os.path.join(root, "_checkpoint")))
-    counts = spark.read.parquet(out) if os.path.exists(out) else spark.createDataFrame([], "verdict string, n long")
+    counts = jobs.read_latest(spark, out) if os.path.exists(out) else spark.createDataFrame([], "verdict string, n long")
     return _fill_verdicts(spark, counts)
 
 
@@ -66,7 +66,7 @@ def streaming_label_counts(spark: SparkSession, base: str) -> DataFrame:
     source = StreamSource.of(table_path(base, "mail_messages")).read(spark)
     out = os.path.join(root, "counts")
     _wait(jobs.label_count_stream(source, out, os.path.join(root, "_checkpoint")))
-    return spark.read.parquet(out).orderBy(F.desc("n"), "label")
+    return jobs.read_latest(spark, out).orderBy(F.desc("n"), "label")
 
 
 def streaming_top_words(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +74,7 @@ def streaming_top_words(spark: SparkSession, base: str) -> DataFrame:
     source = StreamSource.of(table_path(base, "mail_messages")).read(spark)
     out = os.path.join(root, "top")
     _wait(jobs.top_word_stream(source, out, os.path.join(root, "_checkpoint")))
-    return spark.read.parquet(out).orderBy("rank")
+    return jobs.read_latest(spark, out).orderBy("rank")
 
 
 def prepare_stream(spark: SparkSession, base: str) -> DataFrame:

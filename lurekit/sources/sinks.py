@@ -2,7 +2,9 @@
 
 Spark writes one file per partition under the target folder, each with the
 header line ``text,label``; there is no index column.  An empty text is
-written as an empty field.  Writing replaces earlier output in the folder.
+written as an empty field.  Writing never removes anything: a target folder
+that already exists is an error, so each run writes a fresh folder and reading
+it back gives exactly that run's rows.
 """
 
 from __future__ import annotations
@@ -15,11 +17,10 @@ TRAINING_SCHEMA = "text string, label long"
 
 
 def write_training_csv(training: DataFrame, path: str) -> None:
-    """Write a (text, label) table as headered CSV, replacing earlier output."""
+    """Write a (text, label) table as headered CSV into a new folder."""
     (
         training.select("text", "label")
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("emptyValue", "")
         .option("escape", '"')
         .csv(path)

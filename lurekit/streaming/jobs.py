@@ -12,6 +12,7 @@ input.  Nothing is windowed or watermarked: late rows count like any other.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -65,17 +66,32 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> St
 
 
 def _start_table(df: DataFrame, path: str, checkpoint: str, available_now: bool, finish=None) -> StreamingQuery:
-    """Complete-mode aggregation whose current result replaces the table at ``path``."""
+    """Complete-mode aggregation whose result after each micro-batch goes to its own folder.
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
+    Each batch writes ``path/batch=<id>/attempt=<uuid>``; nothing is removed.
+    A replayed batch writes a second attempt with the same rows.  Read the
+    current result with ``read_latest``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        out.write.parquet(os.path.join(path, f"batch={batch_id}", f"attempt=a{uuid.uuid4().hex}"))
 
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The result table of the latest committed micro-batch written by ``_start_table``."""
+    allv = spark.read.parquet(path)
+    last = allv.agg(F.max("batch").alias("b")).first().b
+    if last is None:
+        return allv.drop("batch", "attempt").limit(0)
+    one = allv.where(F.col("batch") == last).agg(F.min("attempt").alias("a")).first().a
+    return allv.where((F.col("batch") == last) & (F.col("attempt") == one)).drop("batch", "attempt")
+
+
 def _blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(f"[^{WS}]")
 

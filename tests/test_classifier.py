@@ -15,7 +15,7 @@ def test_held_out_quality_and_saved_model(spark, sf001, scratch):
     assert {r.prediction for r in held.select("prediction").distinct().collect()} == {0, 1}
     assert held.where("(probability > 0.5) != (prediction = 1)").count() == 0
     path = os.path.join(scratch, "model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = PipelineModel.load(path)
     again = classifier.predictions(loaded, classifier.labelled_rows(mail).where("pmod(msg_id, 5) = 0"))
     assert sorted(map(tuple, again.select("msg_id", "prediction").collect())) == sorted(

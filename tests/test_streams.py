@@ -63,4 +63,4 @@ def test_label_count_stream_restart_keeps_totals(spark, sf001, scratch):
     os.link(parts[1], os.path.join(inbox, "b.parquet"))
     run()
     expected = labels.label_counts(spark.read.parquet(os.path.join(sf001, "mail_messages.parquet")))
-    assert _rows(spark.read.parquet(out)) == _rows(expected)
+    assert _rows(jobs.read_latest(spark, out)) == _rows(expected)

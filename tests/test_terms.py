@@ -1,5 +1,7 @@
 import math
 import os
+
+import pytest
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -150,7 +152,8 @@ def test_export_round_trip(spark, sf001, scratch):
     ts = mail.training_set(spark, sf001)
     path = os.path.join(scratch, "training")
     write_training_csv(ts, path)
-    write_training_csv(ts, path)
+    with pytest.raises(Exception):
+        write_training_csv(ts, path)
     back = read_training_csv(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, ts.collect()))
     with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as fh:
