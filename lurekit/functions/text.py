@@ -2,10 +2,10 @@
 
 Every function here maps a ``Column`` to a ``Column`` built from
 ``pyspark.sql.functions`` only, so it runs inside whole-stage codegen with no
-Python on the executors.  The patterns are Java regular expressions; they are
-spelled out so that they give the same answer as the Python ``re`` patterns
-the cleaning rules were first written with (Python's ``\\s`` matches 29
-characters, Java's only 6, hence the explicit white-space class below).
+Python on the executors.  The patterns are Java regular expressions.  The
+cleaning rules treat as white space the 29 characters Python's
+``str.isspace()`` accepts, while Java's ``\\s`` matches only 6, hence the
+explicit white-space class below.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ SCORING_LINK = f"(?:https?://|www\\.)[^{WS}]+"
 SCORING_NON_LETTER = "[^a-z]+"
 URL_MARKER = " url token "
 
-# Stop words of the word counts and word pairs, as listed by the original
-# exploration script (it lacks 'this' and 'that', so Spark's English list differs).
+# Stop words excluded from word counts and word pairs (the list lacks 'this' and
+# 'that', so Spark's built-in English list is not a substitute).
 STOP_WORDS = (
     "a an the and or but for on at to in is it of with without by from up down off "
     "over under etc i you we they them me him her our my your their his its am are "
