@@ -54,7 +54,7 @@ def word_frequencies(prepared: DataFrame, k: int = 1) -> DataFrame:
     )
 
 
-def _ranked_words(prepared: DataFrame, group: Sequence[str]) -> DataFrame:
+def ranked_words(prepared: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group and word: count and first sight (packed row key, word index).
 
     One generator emits, per message, a row for every occurrence (to count)
@@ -80,7 +80,7 @@ def _ranked_words(prepared: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def top_words(prepared: DataFrame, n: int = 20, k: int = 1) -> DataFrame:
     """The ``n`` most frequent content words of class ``k``; ties go to the word seen first."""
-    ranked = _ranked_words(prepared.where(F.col("label") == F.lit(k).cast("long")), [])
+    ranked = ranked_words(prepared.where(F.col("label") == F.lit(k).cast("long")), [])
     top = ranked.orderBy(F.desc("n"), "first_key", "first_pos").limit(n)
     w = Window.orderBy(F.desc("n"), "first_key", "first_pos")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "n").orderBy("rank")
@@ -88,7 +88,7 @@ def top_words(prepared: DataFrame, n: int = 20, k: int = 1) -> DataFrame:
 
 def top_words_per_class(prepared: DataFrame, n: int = 20) -> DataFrame:
     """``top_words`` for every class, with first sight measured within the class."""
-    ranked = _ranked_words(prepared, ["label"])
+    ranked = ranked_words(prepared, ["label"])
     w = Window.partitionBy("label").orderBy(F.desc("n"), "first_key", "first_pos")
     return (
         ranked.select("label", "word", "n", F.row_number().over(w).cast("int").alias("rank"))

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lurekit.functions import WS, is_content_word, normalize_label
+from lurekit.functions import WS, normalize_label
 from lurekit.operators import prepare, scoring
-from lurekit.operators.keys import row_order_key
+from lurekit.operators.terms import ranked_words
 
 
 @dataclass
@@ -148,18 +148,13 @@ def top_word_stream(
     depend on the order in which files arrive.
     """
     prepared = prepare.prepare_messages(mail).where(F.col("label") == F.lit(k).cast("long"))
-    toks = prepared.select(
-        row_order_key("ingested_at", "msg_id").alias("row_key"),
-        F.posexplode(F.split("cleaned_text", " ")).alias("pos", "word"),
-    ).where(is_content_word("word"))
-    state = toks.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row_key", "pos")).alias("first_seen")
-    )
+    state = ranked_words(prepared, [])
+    order = [F.desc("n"), "first_key", "first_pos"]
 
     def rank(batch: DataFrame) -> DataFrame:
-        top = batch.orderBy(F.desc("n"), "first_seen").limit(n)
+        top = batch.orderBy(*order).limit(n)
         return top.select(
-            F.row_number().over(Window.orderBy(F.desc("n"), "first_seen")).cast("int").alias("rank"),
+            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
             "word",
             F.col("n").cast("long").alias("n"),
         )

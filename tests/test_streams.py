@@ -64,3 +64,26 @@ def test_label_count_stream_restart_keeps_totals(spark, sf001, scratch):
     run()
     expected = labels.label_counts(spark.read.parquet(os.path.join(sf001, "mail_messages.parquet")))
     assert _rows(jobs.read_latest(spark, out)) == _rows(expected)
+
+
+def test_top_word_stream_restart_matches_batch(spark, sf001, scratch):
+    from lurekit.operators import prepare, terms
+
+    staging, inbox = os.path.join(scratch, "staging"), os.path.join(scratch, "inbox")
+    parts = _split(os.path.join(sf001, "mail_messages.parquet"), staging, 2)
+    os.makedirs(inbox)
+    out, ckpt = os.path.join(scratch, "top"), os.path.join(scratch, "ckpt")
+
+    def run():
+        jobs.top_word_stream(StreamSource(inbox).read(spark), out, ckpt).awaitTermination()
+
+    # Later rows arrive first: the tie rule must not depend on arrival order.
+    os.link(parts[1], os.path.join(inbox, "a.parquet"))
+    run()
+    os.link(parts[0], os.path.join(inbox, "b.parquet"))
+    run()
+    mail = spark.read.parquet(os.path.join(sf001, "mail_messages.parquet"))
+    expected = terms.top_words(prepare.prepare_messages(mail))
+    assert [tuple(r) for r in jobs.read_latest(spark, out).orderBy("rank").collect()] == [
+        tuple(r) for r in expected.collect()
+    ]
