@@ -201,9 +201,10 @@ def _misra_gries(counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = pd.Series(dtype="int64")
         for batch in batches:
-            if batch.empty:
+            tokens = batch["words"].explode().dropna()
+            if tokens.empty:
                 continue
-            kept = kept.add(batch["word"].value_counts(), fill_value=0).astype("int64")
+            kept = kept.add(tokens.value_counts(), fill_value=0).astype("int64")
             if len(kept) > counters:
                 cut = kept.nlargest(counters + 1).iloc[-1]
                 kept = kept[kept > cut] - cut
@@ -216,14 +217,13 @@ def approx_top_words(prepared: DataFrame, n: int = 20, k: int = 1, counters: int
     """Approximate top ``n`` content words of class ``k`` in bounded memory.
 
     Each partition keeps a Misra-Gries summary of at most ``counters`` words
-    while streaming through its tokens; the summaries are summed per word in
+    while streaming through its messages' content words (one array per
+    message crosses to Python, not one row per token); the summaries are summed per word in
     one small shuffle.  Estimates undercount by at most T/(counters+1), T the
     number of content tokens of the class.
     """
-    toks = prepared.where(F.col("label") == F.lit(k).cast("long")).select(
-        F.explode(content_words()).alias("word")
-    )
-    summaries = toks.mapInPandas(_misra_gries(counters), "word string, n long")
+    per_message = prepared.where(F.col("label") == F.lit(k).cast("long")).select(content_words().alias("words"))
+    summaries = per_message.mapInPandas(_misra_gries(counters), "word string, n long")
     merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est"))
     return merged.orderBy(F.desc("n_est"), "word").limit(n)
 
