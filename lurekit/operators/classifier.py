@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lurekit.functions import clean_scoring_text, normalize_label
+from lurekit.operators.reuse import materialize
 from lurekit.operators.scoring import split_blank
 
 NUM_FEATURES = 1 << 16
@@ -104,8 +105,12 @@ def quality(pred: DataFrame) -> DataFrame:
 
 
 def cross_validate(mail: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Quality of each fold's model on that fold (fitted on the other folds)."""
-    rows = labelled_rows(mail).withColumn("fold", fold_of("msg_id", folds))
+    """Quality of each fold's model on that fold (fitted on the other folds).
+
+    The cleaned feature rows are checkpointed once, so the text is cleaned
+    once rather than twice per fold.
+    """
+    rows = materialize(labelled_rows(mail).withColumn("fold", fold_of("msg_id", folds)))
     per_fold = []
     for f in range(folds):
         model = fit(rows.where(F.col("fold") != f))
