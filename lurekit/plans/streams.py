@@ -33,7 +33,7 @@ def _model(spark: SparkSession, base: str, model_id: int) -> scoring.LinearModel
 
 def score_stream(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
     root = work_dir(spark, "score-stream")
-    source = StreamSource.of(table_path(base, "score_requests")).read(spark)
+    source = StreamSource.of(spark, table_path(base, "score_requests")).read(spark)
     verdicts, rejects = os.path.join(root, "verdicts"), os.path.join(root, "rejects")
     _wait(*jobs.score_stream(source, _model(spark, base, model_id), verdicts, rejects, os.path.join(root, "_checkpoints")))
     return spark.read.parquet(verdicts)
@@ -41,7 +41,7 @@ def score_stream(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT
 
 def stream_rejected_requests(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "reject-stream")
-    source = StreamSource.of(table_path(base, "score_requests")).read(spark)
+    source = StreamSource.of(spark, table_path(base, "score_requests")).read(spark)
     out = os.path.join(root, "rejects")
     _wait(jobs.reject_stream(source, out, os.path.join(root, "_checkpoint")))
     return spark.read.parquet(out)
@@ -54,32 +54,40 @@ def _fill_verdicts(spark: SparkSession, counts: DataFrame) -> DataFrame:
 
 def stream_verdict_counts(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
     root = work_dir(spark, "verdict-count-stream")
-    source = StreamSource.of(table_path(base, "score_requests")).read(spark)
+    source = StreamSource.of(spark, table_path(base, "score_requests")).read(spark)
     out = os.path.join(root, "counts")
     _wait(jobs.verdict_count_stream(source, _model(spark, base, model_id), out, os.path.join(root, "_checkpoint")))
-    counts = jobs.read_latest(spark, out) if os.path.exists(out) else spark.createDataFrame([], "verdict string, n long")
+    counts = jobs.read_latest(spark, out)
+    if counts is None:
+        counts = spark.createDataFrame([], "verdict string, n long")
     return _fill_verdicts(spark, counts)
 
 
 def streaming_label_counts(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "label-count-stream")
-    source = StreamSource.of(table_path(base, "mail_messages")).read(spark)
+    source = StreamSource.of(spark, table_path(base, "mail_messages")).read(spark)
     out = os.path.join(root, "counts")
     _wait(jobs.label_count_stream(source, out, os.path.join(root, "_checkpoint")))
-    return jobs.read_latest(spark, out).orderBy(F.desc("n"), "label")
+    counts = jobs.read_latest(spark, out)
+    if counts is None:
+        return spark.createDataFrame([], "label long, n long")
+    return counts.orderBy(F.desc("n"), "label")
 
 
 def streaming_top_words(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "top-word-stream")
-    source = StreamSource.of(table_path(base, "mail_messages")).read(spark)
+    source = StreamSource.of(spark, table_path(base, "mail_messages")).read(spark)
     out = os.path.join(root, "top")
     _wait(jobs.top_word_stream(source, out, os.path.join(root, "_checkpoint")))
-    return jobs.read_latest(spark, out).orderBy("rank")
+    top = jobs.read_latest(spark, out)
+    if top is None:
+        return spark.createDataFrame([], "rank int, word string, n long")
+    return top.orderBy("rank")
 
 
 def prepare_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "prepare-stream")
-    source = StreamSource.of(table_path(base, "mail_messages")).read(spark)
+    source = StreamSource.of(spark, table_path(base, "mail_messages")).read(spark)
     out = os.path.join(root, "prepared")
     _wait(jobs.prepare_stream(source, out, os.path.join(root, "_checkpoint")))
     return spark.read.parquet(out)

@@ -56,8 +56,8 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for jobs that run Python on executors).
 
-    Zips the installed package once per application into the shared checkpoint
-    folder and adds it with ``addPyFile``, which distributes it to executors.
+    Zips the imported package once per application and adds it with
+    ``addPyFile``, which distributes it to every executor.
     """
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
@@ -67,8 +67,8 @@ def ship_package(spark: SparkSession) -> None:
     import lurekit
 
     pkg_dir = os.path.dirname(os.path.abspath(lurekit.__file__))
-    target = work_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "lurekit"), "zip", os.path.dirname(pkg_dir), "lurekit")
+    # A staging copy on the Spark driver's own disk; addPyFile serves it to executors.
+    staging = tempfile.mkdtemp(prefix="lurekit-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "lurekit"), "zip", os.path.dirname(pkg_dir), "lurekit")
     sc.addPyFile(archive)
     _shipped.add(sc.applicationId)

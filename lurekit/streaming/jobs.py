@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lurekit.functions import WS, normalize_label
 from lurekit.operators import prepare, scoring
 from lurekit.operators.terms import ranked_words
+from lurekit.sources.paths import path_kind
 
 
 @dataclass
@@ -34,14 +35,15 @@ class StreamSource:
     spread: bool = False
 
     @staticmethod
-    def of(path: str, max_files_per_trigger: int | None = None) -> "StreamSource":
+    def of(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> "StreamSource":
         """A folder as is; a single file becomes its folder plus a name filter.
 
         A single file arrives as one split, so its rows are spread over all
         cores before the per-row work.
         """
-        if os.path.isfile(path) or path.endswith(".parquet") and not os.path.isdir(path):
-            return StreamSource(os.path.dirname(path), os.path.basename(path), max_files_per_trigger, spread=True)
+        if path_kind(spark, path) == "file":
+            folder, name = path.rstrip("/").rsplit("/", 1)
+            return StreamSource(folder, name, max_files_per_trigger, spread=True)
         return StreamSource(path, None, max_files_per_trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -55,7 +57,7 @@ class StreamSource:
         return df.repartition(spark.sparkContext.defaultParallelism) if self.spread else df
 
     def _schema(self, spark: SparkSession):
-        path = os.path.join(self.folder, self.file_glob) if self.file_glob else self.folder
+        path = f"{self.folder}/{self.file_glob}" if self.file_glob else self.folder
         return spark.read.parquet(path).schema
 
 
@@ -83,7 +85,12 @@ def _start_table(df: DataFrame, path: str, checkpoint: str, available_now: bool,
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The result table of the latest committed micro-batch written by ``_start_table``."""
+    """The result table of the latest committed micro-batch written by ``_start_table``.
+
+    None when no micro-batch has written a result yet.
+    """
+    if path_kind(spark, path) is None:
+        return None
     allv = spark.read.parquet(path)
     last = allv.agg(F.max("batch").alias("b")).first().b
     if last is None:
