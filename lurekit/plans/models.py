@@ -12,11 +12,17 @@ from lurekit.plans.tables import read_table, work_dir
 
 
 def fit_and_save(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
-    """Fit on ``mail_messages`` with fold 0 held out; save the model. Returns (path, held-out rows)."""
+    """Fit on ``mail_messages`` with fold 0 held out; save the model, held-out rows and their quality.
+
+    Returns (model path, held-out rows read back from the written table).
+    """
     model, held = classifier.train(read_table(spark, base, "mail_messages", spread=True))
-    path = os.path.join(work_dir(spark, "classifier"), "model")
+    out = work_dir(spark, "classifier")
+    path = os.path.join(out, "model")
     model.write().save(path)
-    classifier.quality(held).write.parquet(os.path.join(os.path.dirname(path), "held_out_quality"))
+    held.write.parquet(os.path.join(out, "held_out"))
+    held = spark.read.parquet(os.path.join(out, "held_out"))
+    classifier.quality(held).write.parquet(os.path.join(out, "held_out_quality"))
     return path, held
 
 
