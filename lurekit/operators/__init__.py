@@ -1,0 +1 @@
+"""DataFrame operators: preparation, label and word statistics, scoring, classifier, monitoring."""

@@ -1,0 +1 @@
+"""Jobs as functions of (spark, folder of tables), and reference SQL for them."""

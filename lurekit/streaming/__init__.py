@@ -1,0 +1 @@
+"""Structured Streaming jobs: scoring, quarantine, preparation and running counts."""
