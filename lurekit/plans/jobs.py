@@ -36,19 +36,31 @@ def prepare_table(raw: DataFrame) -> DataFrame:
     return prepare.prepare(prepare.standardize(raw, text_col, label_col))
 
 
+def with_row_order(raw: DataFrame) -> DataFrame:
+    """Give a table without export columns a file-order ``msg_id`` and a constant ``ingested_at``.
+
+    The id follows file order within each split; it is frozen when the
+    prepared table is written, so every report sees the same ids.
+    """
+    out = raw
+    if "msg_id" not in raw.columns:
+        out = out.withColumn("msg_id", F.monotonically_increasing_id())
+    if "ingested_at" not in raw.columns:
+        out = out.withColumn("ingested_at", F.timestamp_seconds(F.lit(0)))
+    return out
+
+
 def run_preparation(spark: SparkSession, raw: DataFrame, out_dir: str) -> PreparationResult:
     """Prepare ``raw`` and write the training set, the sample and the reports under ``out_dir``."""
     prepared_path = os.path.join(out_dir, "prepared")
-    prepare_table(raw).write.parquet(prepared_path)
+    prepare_table(with_row_order(raw)).write.parquet(prepared_path)
     prepared = spark.read.parquet(prepared_path)
 
     training_path = os.path.join(out_dir, "clean_training_data")
     write_training_csv(prepare.training_set(prepared), training_path)
     sample_path = os.path.join(out_dir, "sample_data")
     wrote_sample = write_sample_csv(
-        prepared.select("msg_id", F.col("cleaned_text").alias("text"), "label") if "msg_id" in prepared.columns
-        else prepare.training_set(prepared),
-        sample_path,
+        prepared.select("msg_id", F.col("cleaned_text").alias("text"), "label"), sample_path
     )
 
     reports = {

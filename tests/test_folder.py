@@ -39,3 +39,17 @@ def test_workbook(spark, scratch):
 def test_nothing_loads(spark, scratch):
     with pytest.raises(folder.NoDatasetFound):
         folder.load_dataset(spark, scratch)
+
+
+def test_preparation_of_a_loaded_folder(spark, scratch):
+    from lurekit.plans.jobs import run_preparation
+    from lurekit.sources.sinks import read_training_csv
+
+    rows = "".join(f"Win a prize {i} now,spam\nlunch at noon {i},ham\n" for i in range(60))
+    _write(scratch, "dataset.csv", ("text,label\n" + rows).encode())
+    _, raw = folder.load_dataset(spark, scratch)
+    result = run_preparation(spark, raw, os.path.join(scratch, "out"))
+    back = read_training_csv(spark, result.training_path)
+    assert back.count() == 120 and result.sample_path is not None
+    top = spark.read.parquet(result.reports["top_words"]).orderBy("rank").collect()
+    assert [r.word for r in top[:2]] == ["win", "prize"] and top[0].n == 60
