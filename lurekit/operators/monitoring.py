@@ -10,9 +10,10 @@ one task before the partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lurekit.functions import normalize_label
 from lurekit.operators import scoring
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -63,3 +64,19 @@ def verdict_drift_by_day(requests: DataFrame, models: DataFrame, model_id: int =
     )
     valid = F.col("n_requests") - F.col("n_rejected")
     return per.withColumn("pct_phishing", F.when(valid > 0, F.lit(100.0) * F.col("n_phishing") / valid))
+
+
+def sender_domain(sender: str = "sender") -> Column:
+    """Lower-cased domain of a sender given as a bare address or ``"Name" <address>``; null without '@'."""
+    domain = F.regexp_extract(F.col(sender), "@([^>\\s]+)", 1)
+    return F.when(domain != "", F.lower(domain))
+
+
+def phishing_by_sender_domain(mail: DataFrame) -> DataFrame:
+    """Per sender domain (null when unknown): rows, phishing rows and their share; copies counted."""
+    rows = mail.select(sender_domain().alias("domain"), normalize_label("category").alias("label"))
+    return (
+        rows.groupBy("domain")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_phishing"))
+        .withColumn("pct_phishing", F.lit(100.0) * F.col("n_phishing") / F.col("n"))
+    )

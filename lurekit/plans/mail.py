@@ -200,3 +200,7 @@ def duplicate_exports(spark: SparkSession, base: str) -> DataFrame:
 
 def late_arrivals_by_mailbox(spark: SparkSession, base: str) -> DataFrame:
     return monitoring.late_arrivals_by_mailbox(mail(spark, base))
+
+
+def phishing_by_sender_domain(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.phishing_by_sender_domain(mail(spark, base))

@@ -314,7 +314,15 @@ per AS (SELECT day, client_app, count(*)::BIGINT AS n_requests, sum(r)::BIGINT A
 SELECT *, CASE WHEN n_requests - n_rejected > 0 THEN 100.0 * n_phishing / (n_requests - n_rejected) END
   AS pct_phishing FROM per"""
 
+PHISHING_BY_SENDER_DOMAIN_SQL = f"""
+WITH r AS (SELECT CASE WHEN regexp_extract(sender, '@([^>\\s]+)', 1) <> ''
+                       THEN lower(regexp_extract(sender, '@([^>\\s]+)', 1)) END AS domain,
+                  {LABEL} AS label FROM mail_messages)
+SELECT domain, count(*)::BIGINT AS n, count(*) FILTER (WHERE label = 1)::BIGINT AS n_phishing,
+  100.0 * count(*) FILTER (WHERE label = 1) / count(*) AS pct_phishing FROM r GROUP BY domain"""
+
 ORACLE_SQL = {
+    "phishing_by_sender_domain": PHISHING_BY_SENDER_DOMAIN_SQL,
     "duplicate_exports": DUPLICATE_EXPORTS_SQL,
     "verdict_drift_by_day": VERDICT_DRIFT_BY_DAY_SQL,
     "label_counts": LABEL_COUNTS_SQL,
