@@ -80,3 +80,38 @@ def phishing_by_sender_domain(mail: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_phishing"))
         .withColumn("pct_phishing", F.lit(100.0) * F.col("n_phishing") / F.col("n"))
     )
+
+
+def attachment_types_by_class(mail: DataFrame) -> DataFrame:
+    """Per class and lower-cased file extension ('' when none): attached files and messages carrying them."""
+    files = mail.select(
+        "msg_id", normalize_label("category").alias("label"), F.explode("attachments").alias("file")
+    ).where(F.col("file").isNotNull())
+    ext = F.lower(F.regexp_extract("file", "\\.([^.]+)$", 1))
+    return (
+        files.select("label", ext.alias("extension"), "msg_id")
+        .groupBy("label", "extension")
+        .agg(F.count(F.lit(1)).alias("n_files"), F.count_distinct("msg_id").alias("n_messages"))
+    )
+
+
+# Subject markers, matched case-insensitively anywhere in the subject.
+REPLY = "(?i)(^|[^a-z])re:"
+FORWARD = "(?i)(^|[^a-z])fwd?:"
+EXTERNAL = "(?i)\\[external\\]"
+
+
+def subject_markers_by_class(mail: DataFrame) -> DataFrame:
+    """Per class: rows, rows with a subject, and rows whose subject marks a reply, forward or external sender."""
+    subj = F.col("subject")
+    return (
+        mail.select(normalize_label("category").alias("label"), "subject")
+        .groupBy("label")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count("subject").alias("n_with_subject"),
+            F.count_if(subj.rlike(REPLY)).alias("n_reply"),
+            F.count_if(subj.rlike(FORWARD)).alias("n_forward"),
+            F.count_if(subj.rlike(EXTERNAL)).alias("n_external"),
+        )
+    )

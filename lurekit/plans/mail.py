@@ -204,3 +204,11 @@ def late_arrivals_by_mailbox(spark: SparkSession, base: str) -> DataFrame:
 
 def phishing_by_sender_domain(spark: SparkSession, base: str) -> DataFrame:
     return monitoring.phishing_by_sender_domain(mail(spark, base))
+
+
+def attachment_types_by_class(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.attachment_types_by_class(mail(spark, base))
+
+
+def subject_markers_by_class(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.subject_markers_by_class(mail(spark, base))

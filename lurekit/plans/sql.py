@@ -321,7 +321,22 @@ WITH r AS (SELECT CASE WHEN regexp_extract(sender, '@([^>\\s]+)', 1) <> ''
 SELECT domain, count(*)::BIGINT AS n, count(*) FILTER (WHERE label = 1)::BIGINT AS n_phishing,
   100.0 * count(*) FILTER (WHERE label = 1) / count(*) AS pct_phishing FROM r GROUP BY domain"""
 
+ATTACHMENT_TYPES_BY_CLASS_SQL = f"""
+WITH f AS (SELECT msg_id, {LABEL} AS label, unnest(attachments) AS file FROM mail_messages)
+SELECT label, lower(regexp_extract(file, '\\.([^.]+)$', 1)) AS extension, count(*)::BIGINT AS n_files,
+  count(DISTINCT msg_id)::BIGINT AS n_messages
+FROM f WHERE file IS NOT NULL GROUP BY 1, 2"""
+
+SUBJECT_MARKERS_BY_CLASS_SQL = f"""
+SELECT {LABEL} AS label, count(*)::BIGINT AS n, count(subject)::BIGINT AS n_with_subject,
+  count(*) FILTER (WHERE regexp_matches(subject, '(?i)(^|[^a-z])re:'))::BIGINT AS n_reply,
+  count(*) FILTER (WHERE regexp_matches(subject, '(?i)(^|[^a-z])fwd?:'))::BIGINT AS n_forward,
+  count(*) FILTER (WHERE regexp_matches(subject, '(?i)\\[external\\]'))::BIGINT AS n_external
+FROM mail_messages GROUP BY 1"""
+
 ORACLE_SQL = {
+    "attachment_types_by_class": ATTACHMENT_TYPES_BY_CLASS_SQL,
+    "subject_markers_by_class": SUBJECT_MARKERS_BY_CLASS_SQL,
     "phishing_by_sender_domain": PHISHING_BY_SENDER_DOMAIN_SQL,
     "duplicate_exports": DUPLICATE_EXPORTS_SQL,
     "verdict_drift_by_day": VERDICT_DRIFT_BY_DAY_SQL,
