@@ -1,8 +1,9 @@
 """Monitoring of the labelled-mail export and the scoring traffic.
 
 These jobs watch the data feeding the preparation and scoring jobs: how many
-rows the labelling tool re-exports, how late mail reaches the export, and how
-the share of phishing verdicts moves from day to day per client.  All are
+rows the labelling tool re-exports, how late mail reaches the export, how the
+share of phishing verdicts moves from day to day per client, and which sender
+domains, attachment types and subject markers go with phishing.  All are
 hash aggregations keyed by mailbox or (day, client), with map-side combining,
 so a mailbox or client holding a large share of the rows does not end up in
 one task before the partial aggregation.
@@ -18,6 +19,11 @@ from lurekit.operators import scoring
 
 LATE_AFTER_SECONDS = 24 * 3600
 
+# Subject markers, matched case-insensitively anywhere in the subject.
+REPLY = "(?i)(^|[^a-z])re:"
+FORWARD = "(?i)(^|[^a-z])fwd?:"
+EXTERNAL = "(?i)\\[external\\]"
+
 
 def duplicate_exports(mail: DataFrame) -> DataFrame:
     """Per mailbox: rows, distinct messages and re-exported copies (rows beyond the first per msg_id)."""
@@ -95,12 +101,6 @@ def attachment_types_by_class(mail: DataFrame) -> DataFrame:
     )
 
 
-# Subject markers, matched case-insensitively anywhere in the subject.
-REPLY = "(?i)(^|[^a-z])re:"
-FORWARD = "(?i)(^|[^a-z])fwd?:"
-EXTERNAL = "(?i)\\[external\\]"
-
-
 def subject_markers_by_class(mail: DataFrame) -> DataFrame:
     """Per class: rows, rows with a subject, and rows whose subject marks a reply, forward or external sender."""
     subj = F.col("subject")
