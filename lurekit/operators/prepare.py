@@ -194,16 +194,23 @@ def sample_rows(df: DataFrame, n: int = 100, seed: int = 42, key_cols: Sequence[
 
 
 def empty_cleaned_texts(mail: DataFrame) -> DataFrame:
-    """Rows whose cleaned body is empty, with why: null, blank or stripped."""
+    """Rows whose cleaned body is empty, with why: null, blank or stripped.
+
+    The cleaned text comes out of a one-row generator so the filter on it is
+    not pushed below earlier steps (such as a repartition that spreads a small
+    table over all cores); the cleaner then runs where the rows are spread.
+    """
     body = F.col("body")
     state = (
         F.when(body.isNull(), F.lit("null"))
         .when(~body.rlike(f"[^{WS}]"), F.lit("blank"))
         .otherwise(F.lit("stripped"))
     )
-    return (
-        mail.where(clean_corpus_text("body") == "")
-        .select("msg_id", normalize_label("category").alias("label"), state.alias("body_state"))
+    cleaned = mail.select(
+        "msg_id", "category", "body", F.inline(F.array(F.struct(clean_corpus_text("body").alias("cleaned"))))
+    )
+    return cleaned.where(F.col("cleaned") == "").select(
+        "msg_id", normalize_label("category").alias("label"), state.alias("body_state")
     )
 
 
