@@ -178,19 +178,24 @@ def profile_table(df: DataFrame) -> DataFrame:
     )
 
 
+def draw_rows(df: DataFrame, n: int = 100, seed: int = 42, key_cols: Sequence[str] | None = None) -> DataFrame:
+    """The ``n`` rows with the smallest seeded 64-bit hash of their key columns.
+
+    Keys default to all columns.  This is a per-partition top-n followed by one
+    small merge, and depends only on the data and the seed, not on partitioning.
+    """
+    keys = [F.col(f"`{c}`") for c in (key_cols or df.columns)]
+    ranked = df.withColumn("_k", F.xxhash64(F.lit(seed), *keys))
+    return ranked.orderBy("_k", *keys).limit(n).drop("_k")
+
+
 def sample_rows(df: DataFrame, n: int = 100, seed: int = 42, key_cols: Sequence[str] | None = None) -> DataFrame:
     """Exactly ``n`` rows drawn uniformly without replacement, repeatably.
 
-    Each row gets a 64-bit hash of the seed and its key columns (all columns by
-    default) and the ``n`` smallest are kept, a per-partition top-n followed by
-    one small merge.  The draw depends only on the data and the seed, not on
-    partitioning.  With ``n`` rows or fewer the result is empty.
+    See ``draw_rows``.  With ``n`` rows or fewer the result is empty.
     """
-    keys = list(key_cols or df.columns)
     enough = df.limit(n + 1).count() > n
-    ranked = df.withColumn("_k", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in keys]))
-    picked = ranked.orderBy("_k", *[F.col(f"`{c}`") for c in keys]).limit(n if enough else 0)
-    return picked.drop("_k")
+    return draw_rows(df, n if enough else 0, seed, key_cols)
 
 
 def empty_cleaned_texts(mail: DataFrame) -> DataFrame:

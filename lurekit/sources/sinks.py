@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurekit.operators.prepare import sample_rows
+from lurekit.operators.prepare import draw_rows
 
 TRAINING_SCHEMA = "text string, label long"
 
@@ -41,8 +41,7 @@ def write_sample_csv(training: DataFrame, path: str, n: int = 100, seed: int = 4
     Returns whether a sample was written.  The sample is at most ``n`` rows, so
     it is written as one file.
     """
-    sample = sample_rows(training, n, seed)
-    if sample.limit(1).count() == 0:
+    if training.limit(n + 1).count() <= n:
         return False
-    write_training_csv(sample.coalesce(1), path)
+    write_training_csv(draw_rows(training, n, seed).coalesce(1), path)
     return True
