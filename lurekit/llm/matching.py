@@ -14,6 +14,8 @@ from lurekit.operators.reuse import materialize
 
 #: Bits of the filter that picks documents before the join; a full filter only costs time.
 FILTER_BITS = 1 << 23
+#: Rows of one key that are held in memory at most.
+LONG_GROUP = 1_000_000
 
 
 def repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,11 +39,64 @@ def repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(c[new]) for c in columns], batch.schema.names)
 
 
+def distinct_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, doc) of keys with several documents, one key for each set of documents.
+
+    Expects rows sorted by both.  Copies share most of their keys, so naming
+    their group once a task spares nearly all rows.  A group longer than
+    ``LONG_GROUP`` is passed on as it is read instead of being gathered.
+    """
+    seen: set[int] = set()
+    key, doc, passed = np.empty(0, "i8"), np.empty(0, "i8"), None
+
+    def groups(key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch | None:
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])
+        key, doc = key[new], doc[new]
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        sizes = np.diff(np.append(starts, len(key)))
+        spread = (doc.view("u8") ^ (doc.view("u8") >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+        spread = (spread ^ (spread >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
+        marks = np.add.reduceat(spread ^ (spread >> np.uint64(32)), starts)
+        several = np.flatnonzero(sizes > 1)
+        _, first = np.unique(marks[several], return_index=True)
+        chosen = [i for i in several[first].tolist() if int(marks[i]) not in seen]
+        if len(seen) > 2_000_000:
+            seen.clear()
+        seen.update(marks[chosen].tolist())
+        kept = np.zeros(len(starts), bool)
+        kept[chosen] = True
+        rows = np.repeat(kept, sizes)
+        return pa.RecordBatch.from_arrays([pa.array(key[rows]), pa.array(doc[rows])], ["key", "doc"]) if rows.any() else None
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, doc = np.concatenate([key, batch.column(0).to_numpy()]), np.concatenate([doc, batch.column(1).to_numpy()])
+        if passed is not None:
+            end = np.searchsorted(key, passed, "right")
+            if end:
+                yield pa.RecordBatch.from_arrays([pa.array(key[:end]), pa.array(doc[:end])], ["key", "doc"])
+            key, doc = key[end:], doc[end:]
+            if not len(key):
+                continue
+            passed = None
+        end = np.searchsorted(key, key[-1])
+        if end and (found := groups(key[:end], doc[:end])):
+            yield found
+        key, doc = key[end:], doc[end:]
+        if len(key) > LONG_GROUP:
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc)], ["key", "doc"])
+            passed, key, doc = int(key[-1]), key[:0], doc[:0]
+    if len(key) and (found := groups(key, doc)):
+        yield found
+
+
 def of_chosen(documents: DataFrame, chosen: DataFrame, payload: Callable[[str], bytes]) -> DataFrame:
     """``doc`` and ``payload(text)`` of the documents whose ``doc`` is in ``chosen``, stored.
 
-    A bit filter of fixed size first passes over the other documents where
-    they are read, so that only the chosen ones are hashed and shuffled.
+    A bit filter of fixed size passes over the other documents where they are
+    read, so that nothing is shuffled.  It lets a few others through, and
+    repeated rows of an id stay.
     """
     place = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
     bits = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc), {FILTER_BITS}) & 63 as int))")
@@ -59,5 +114,4 @@ def of_chosen(documents: DataFrame, chosen: DataFrame, payload: Callable[[str],
 
         return pick
 
-    picked = map_batches(documents.select("doc", "text", place.alias("place")), make, "doc long, payload binary")
-    return materialize(picked.join(chosen.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]))
+    return materialize(map_batches(documents.select("doc", "text", place.alias("place")), make, "doc long, payload binary"))

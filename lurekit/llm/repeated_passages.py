@@ -152,7 +152,7 @@ def find_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     words = of_chosen(documents, matches.select(F.explode(F.array("doc", "other")).alias("doc")), lambda text: (word_hashes(text) >> np.uint64(32)).astype("<u4").tobytes())
     sides = matches.join(words.withColumnRenamed("payload", "left"), "doc").join(words.select(F.col("doc").alias("other"), F.col("payload").alias("right")), "other")
-    found = map_batches(sides.select("doc", "other", "anchors", "shifts", "left", "right"), _extend, "doc long, start long, end long, copy_of long, copy_start long")
+    found = map_batches(sides.select("doc", "other", "anchors", "shifts", "left", "right"), _extend, "doc long, start long, end long, copy_of long, copy_start long").distinct()
     return found.withColumnRenamed("doc", id_column)
 
 

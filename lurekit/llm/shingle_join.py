@@ -14,6 +14,8 @@ shares most blocks with, and only pairs still in different components follow.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lurekit.llm.batches import map_batches, texts
 from lurekit.llm.components import connected_components
-from lurekit.llm.matching import of_chosen, repeated_keys
+from lurekit.llm.matching import distinct_groups, of_chosen
 from lurekit.operators.reuse import materialize
 from lurekit.plans.tables import read_table, ship_package
 
@@ -128,25 +130,46 @@ def _close(a: str, b: str):
     return (4 * small >= 3 * large) & (7 * apart <= small + large)
 
 
-def verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets reach the similarity, compared in full."""
-    pairs = materialize(pairs)
+def long_sketch(found: np.ndarray) -> bytes:
+    """The size of a set and its parity sketch, with at least two bits a shingle."""
+    width = max(64, 1 << (2 * len(found)).bit_length())
+    bits = np.bincount((found & np.uint64(width - 1)).astype("i8"), minlength=width) & 1
+    return len(found).to_bytes(8, "little") + np.packbits(bits.astype("u1"), bitorder="little").tobytes()
+
+
+def may_link(left: bytes, right: bytes) -> bool:
+    """Whether two long sketches allow the similarity; the longer one is folded onto the shorter."""
+    sizes = int.from_bytes(left[:8], "little") + int.from_bytes(right[:8], "little")
+    x, y = sorted((np.frombuffer(s, "u8", offset=8) for s in (left, right)), key=len)
+    return 7 * int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum()) <= sizes
+
+
+def linked(left: bytes, right: bytes) -> bool:
+    """Whether two shingle sets reach the similarity."""
+    x, y = np.frombuffer(left, "u8"), np.frombuffer(right, "u8")
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= 75 * (len(x) + len(y) - common)
+
+
+def _compared(pairs: DataFrame, documents: DataFrame, payload: Callable[[np.ndarray], bytes], test: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs whose payloads, made from the shingles of both sides, pass the test."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc"))
-    sets = of_chosen(documents, ends, lambda text: shingles(text).tobytes()).withColumnRenamed("payload", "shingles")
-    joined = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a").join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b")
-
-    def compare():
-        def linked(batch: pa.RecordBatch):
-            good = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), "u8") for s in (left, right))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= 75 * (len(x) + len(y) - common))
+    found = of_chosen(documents, ends, lambda text: payload(shingles(text)))
+    joined = pairs.join(found.select(F.col("doc").alias("a"), F.col("payload").alias("left")), "a").join(found.select(F.col("doc").alias("b"), F.col("payload").alias("right")), "b")
+
+    def make():
+        def compare(batch: pa.RecordBatch):
+            good = [test(x.as_py(), y.as_py()) for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
-        return linked
+        return compare
 
-    return materialize(map_batches(joined.select("a", "b", "left", "right"), compare, "a long, b long"))
+    return materialize(map_batches(joined.select("a", "b", "left", "right"), make, "a long, b long").distinct())
+
+
+def verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that link: those that long sketches leave are compared in full."""
+    return _compared(_compared(materialize(pairs), documents, long_sketch, may_link), documents, np.ndarray.tobytes, linked)
 
 
 def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -167,7 +190,7 @@ def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
     ship_package(spark)
     keys = map_batches(documents, _keys, "key long, doc long")
-    repeated = keys.repartition("key").sortWithinPartitions("key").mapInArrow(repeated_keys, "key long, doc long")
+    repeated = keys.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(distinct_groups, "key long, doc long")
     blocks = repeated.join(heads.select("doc", "head"), "doc").select("key", F.col("head").alias("doc")).distinct()
     sizes = F.count("*")
     blocks = materialize(blocks.join(blocks.groupBy("key").agg(sizes.alias("g"), F.min("doc").alias("first")).where("g > 1"), "key").select("key", "doc", "first"))
