@@ -34,7 +34,6 @@ RULE_NUMBER = "number"
 RULE_FALLBACK = "fallback"
 
 _STRIP = f"^[{WS}]+|[{WS}]+$"
-_LONG_LIMIT = 9.223372036854775808e18
 
 
 def label_key(raw: Column | str) -> Column:
@@ -45,8 +44,9 @@ def label_key(raw: Column | str) -> Column:
 
 
 def _number_value(key: Column) -> Column:
-    d =F.regexp_replace(key, "_", "").try_cast("double")
-    in_range = (d >= -_LONG_LIMIT) & (d < _LONG_LIMIT)
+    # Decimals keep integers exact that a double would round.
+    d = F.regexp_replace(key, "_", "").try_cast("decimal(38,18)")
+    in_range = (d > F.lit("-9223372036854775809").cast("decimal(38,18)")) & (d < F.lit("9223372036854775808").cast("decimal(38,18)"))
     return F.when(in_range, d.cast("long")).otherwise(F.lit(0).cast("long"))
 
 

@@ -23,7 +23,8 @@ WS = (
 
 # Preparation cleaner (deletes what it matches), applied in this order.
 CORPUS_LINK = f"(?:http|www)[^{WS}]+"
-CORPUS_TAG = "<[^>\\n]*>"
+# Without its closing '>' a '<' is kept, and the text scanned for it is not scanned again.
+CORPUS_TAG = "<[^>\\n]*+>|(<[^>\\n]*+)"
 # A maximal non-space run holding '@', plus one white-space character after it.
 # The look-behind anchors the run's start and the possessive quantifier keeps
 # the match linear on very long tokens.
@@ -59,8 +60,8 @@ def clean_corpus_text(text: Column | str, null_text: str = "") -> Column:
     """
     t = F.lower(F.coalesce(_col(text).cast("string"), F.lit(null_text)))
     t = F.regexp_replace(t, CORPUS_LINK, "")
-    t = F.regexp_replace(t, CORPUS_TAG, "")
-    t = F.regexp_replace(t, CORPUS_ADDRESS, "")
+    t = F.regexp_replace(t, CORPUS_TAG, "$1")
+    t = F.when(F.contains(t, F.lit("@")), F.regexp_replace(t, CORPUS_ADDRESS, "")).otherwise(t)
     t = F.regexp_replace(t, CORPUS_NON_LETTER, "")
     return F.trim(F.regexp_replace(t, SPACE_RUN, " "))
 
@@ -72,7 +73,9 @@ def clean_scoring_text(text: Column | str) -> Column:
     Null stays null.
     """
     t = F.lower(_col(text))
-    t = F.regexp_replace(t, SCORING_TAG, " ")
+    # No tag can close after the last '>', so the rest need not be searched.
+    rest = F.substring_index(t, ">", -1)
+    t = F.concat(F.regexp_replace(F.left(t, F.length(t) - F.length(rest)), SCORING_TAG, " "), rest)
     t = F.regexp_replace(t, SCORING_LINK, URL_MARKER)
     t = F.regexp_replace(t, SCORING_NON_LETTER, " ")
     return F.trim(t)

@@ -62,7 +62,7 @@ def late_arrivals_by_mailbox(mail: DataFrame, late_after_seconds: int = LATE_AFT
 def verdict_drift_by_day(requests: DataFrame, models: DataFrame, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
     """Per day (UTC, by received_at) and client: requests, rejects, phishing verdicts and their share."""
     verdicts, rejects = scoring.score(requests, models, model_id)
-    day = F.to_date("received_at")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))  # UTC in any session
     scored = verdicts.select(day.alias("day"), "client_app", F.col("is_phishing").cast("int").alias("p"), F.lit(0).alias("r"))
     rejected = rejects.select(day.alias("day"), "client_app", F.lit(0).alias("p"), F.lit(1).alias("r"))
     per = scored.unionByName(rejected).groupBy("day", "client_app").agg(
@@ -73,9 +73,14 @@ def verdict_drift_by_day(requests: DataFrame, models: DataFrame, model_id: int =
 
 
 def sender_domain(sender: str = "sender") -> Column:
-    """Lower-cased domain of a sender given as a bare address or ``"Name" <address>``; null without '@'."""
-    domain = F.regexp_extract(F.col(sender), "@([^>\\s]+)", 1)
-    return F.when(domain != "", F.lower(domain))
+    """Lower-cased domain of a sender given as a bare address or ``"Name" <address>``; null without '@'.
+
+    A name can hold an address too, to deceive; the one in angle brackets
+    counts, else the last.
+    """
+    bracketed = F.regexp_extract(F.col(sender), "<[^<>]*@([^@<>\\s]+)[^<>]*>\\s*$", 1)
+    last = F.regexp_extract(F.col(sender), "@([^@<>\\s]+)[^@]*$", 1)
+    return F.lower(F.coalesce(F.nullif(bracketed, F.lit("")), F.nullif(last, F.lit(""))))
 
 
 def phishing_by_sender_domain(mail: DataFrame) -> DataFrame:

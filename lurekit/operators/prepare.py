@@ -101,10 +101,8 @@ def standardize(df: DataFrame, text_col: str | None = None, label_col: str | Non
             out.append(F.col(f"`{c}`").alias("text"))
         elif c == label_col:
             out.append(F.col(f"`{c}`").alias("label"))
-        elif c == "text":
-            out.append(F.col("`text`").alias("text_orig"))
-        elif c == "label":
-            out.append(F.col("`label`").alias("label_orig"))
+        elif c.lower() in ("text", "label"):  # Spark compares names without case
+            out.append(F.col(f"`{c}`").alias(f"{c.lower()}_orig"))
         else:
             out.append(F.col(f"`{c}`"))
     return df.select(*out)

@@ -5,23 +5,24 @@ A model is an intercept and a weight per term; a message scores
 not count), is phishing when ``z > 0``, and its confidence is the logistic
 probability of the predicted class.
 
-Models are small and read once per job.  Up to ``INLINE_TERM_LIMIT`` terms in
-total, the terms and weights are inlined into the scoring expression, so
-scoring is one narrow stage with no join and no shuffle.  Bigger models are
-scored by joining each message's distinct words with the term table; identical
-requests are scored once and fanned back out to their copies.
+A model is one row, read once per job and broadcast as a term table.  Each
+message's distinct words are looked up there in one Arrow-batched step, so the
+work follows the message and not the vocabulary, and batches and streams of any
+model size run the same narrow stage with no join and no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurekit.functions import WS, clean_scoring_text, normalize_label
 
-INLINE_TERM_LIMIT = 100_000
 DEFAULT_MODEL_ID = 9001
 
 
@@ -68,50 +69,50 @@ def load_scoring_model(models: DataFrame, model_id: int = DEFAULT_MODEL_ID) -> D
     return model_terms(models, model_id)
 
 
-def _size_checked(models: DataFrame) -> DataFrame:
-    return models.select("model_id", "intercept", "terms", "weights", F.size("terms").alias("n_terms"))
-
-
 def load_models(models: DataFrame, model_id: int | None = None) -> list[LinearModel]:
-    """Read models to the driver, after checking that their total size is bounded."""
-    m = _size_checked(models if model_id is None else models.where(F.col("model_id") == model_id))
-    total = m.agg(F.coalesce(F.sum("n_terms"), F.lit(0)).alias("t"), F.count(F.lit(1)).alias("k")).first()
-    if model_id is not None and total.k == 0:
+    """Read one model, or all, to the driver."""
+    m = models if model_id is None else models.where(F.col("model_id") == model_id)
+    rows = m.select("model_id", "intercept", "terms", "weights").orderBy("model_id").collect()
+    if model_id is not None and not rows:
         raise ModelNotFound(f"no scoring model with id {model_id}")
-    if total.t > INLINE_TERM_LIMIT:
-        raise OverflowError(f"models hold {total.t} terms, above the inline limit {INLINE_TERM_LIMIT}")
-    rows = m.orderBy("model_id").collect()
     return [
         LinearModel(int(r.model_id), float(r.intercept), tuple(r.terms), tuple(float(w) for w in r.weights))
         for r in rows
     ]
 
 
-def model_is_inline(models: DataFrame, model_id: int | None = None) -> bool:
-    m = _size_checked(models if model_id is None else models.where(F.col("model_id") == model_id))
-    total = m.agg(F.coalesce(F.sum("n_terms"), F.lit(0)).alias("t")).first().t
-    return total <= INLINE_TERM_LIMIT
-
-
 def scoring_words(text: Column | str) -> Column:
     """Words of the scoring-cleaned text."""
     return F.split(clean_scoring_text(text), " ")
 
 
+@cache
+def _lookups(model: LinearModel, application: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
+    """The term lookup and the weighted sum of one model, over one broadcast table."""
+    table = SparkSession.getActiveSession().sparkContext.broadcast(dict(zip(model.terms, model.weights)))
+    intercept = model.intercept
+
+    @F.pandas_udf("array<string>")
+    def present(words: pd.Series) -> pd.Series:
+        terms = table.value
+        return words.map(lambda found: sorted({w for w in found if w in terms}) if found is not None else [])
+
+    @F.pandas_udf("double")
+    def total(terms: pd.Series) -> pd.Series:
+        weights = table.value
+        return terms.map(lambda found: intercept + sum(weights[t] for t in found)).astype("float64")
+
+    return present, total
+
+
 def present_terms(words: Column, model: LinearModel) -> Column:
     """Sorted distinct model terms among the words (the binary features)."""
-    vocab = F.array(*[F.lit(t) for t in model.terms]).cast("array<string>")
-    return F.array_sort(F.array_intersect(vocab, words))
+    return _lookups(model, SparkSession.getActiveSession().sparkContext.applicationId)[0](words)
 
 
 def linear_score(present: Column, model: LinearModel) -> Column:
     """intercept + sum of the weights of the present terms."""
-    weights = F.create_map(*[x for t, w in zip(model.terms, model.weights) for x in (F.lit(t), F.lit(w))])
-    return F.aggregate(
-        present,
-        F.lit(model.intercept).cast("double"),
-        lambda acc, t: acc + F.coalesce(F.element_at(weights, t), F.lit(0.0)),
-    )
+    return _lookups(model, SparkSession.getActiveSession().sparkContext.applicationId)[1](present)
 
 
 def verdict_columns(z: Column) -> list[Column]:
@@ -134,21 +135,6 @@ def _scored(valid: DataFrame, model: LinearModel, text_col: str) -> DataFrame:
     return present.withColumn("z", linear_score(F.col("_present"), model)).drop("_present")
 
 
-def _scored_by_join(
-    valid: DataFrame, terms: DataFrame, intercept: float, text_col: str, keys: list[str]
-) -> DataFrame:
-    """Score against a large term table: distinct rows, word join, fan back out."""
-    distinct = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    words = distinct.select(*keys, F.explode(F.array_distinct(scoring_words(text_col))).alias("term"))
-    hits = words.join(terms.select("term", "weight"), "term").groupBy(*keys).agg(F.sum("weight").alias("_w"))
-    scored = distinct.join(hits, keys, "left").withColumn(
-        "z", F.lit(intercept) + F.coalesce("_w", F.lit(0.0))
-    )
-    return scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).drop(
-        "_copies", "_copy", "_w"
-    )
-
-
 def score(
     requests: DataFrame,
     models: DataFrame,
@@ -161,14 +147,8 @@ def score(
     is_phishing.  Rejects are the rows ``split_blank`` rejects, with a reason.
     """
     valid, rejected = split_blank(requests, text_col)
-    if model_is_inline(models, model_id):
-        (model,) = load_models(models, model_id)
-        scored = _scored(valid, model, text_col)
-    else:
-        found = models.where(F.col("model_id") == model_id).select("intercept").first()
-        if found is None:
-            raise ModelNotFound(f"no scoring model with id {model_id}")
-        scored = _scored_by_join(valid, model_terms(models, model_id), found.intercept, text_col, valid.columns)
+    (model,) = load_models(models, model_id)
+    scored = _scored(valid, model, text_col)
     return scored.select(*valid.columns, "z", *verdict_columns(F.col("z"))), rejected
 
 
@@ -284,8 +264,11 @@ def evaluate_model_table(mail: DataFrame, models: DataFrame) -> DataFrame:
     def ratio(num: Column, den: Column) -> Column:
         return F.when(den > 0, num / den)
 
+    # A model is reported even when no message qualifies.
+    counts = ["n", "tp", "fp", "tn", "fn"]
+    agg = models.select("model_id").join(agg, "model_id", "left").fillna(0, counts)
     return agg.select(
-        "model_id", "n", "tp", "fp", "tn", "fn",
+        "model_id", *counts,
         ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
         ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"),

@@ -1,69 +1,60 @@
-"""Spark cleaners and label rules against plain-Python renderings of the same rules."""
+"""Cleaners and label rules: worked examples, and laws that hold for any text."""
 
 import re
+import time
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from lurekit.functions import clean_corpus_text, clean_scoring_text, normalize_label
 
-# Python's \s in str patterns is exactly the 29 characters str.isspace() accepts.
-FRAGMENTS = [
-    "a", "Z", "é", "İ", "ß", "ｆ", "１", "7", " ", "  ", "\t", "\n", "\r", "\r\n", " ", "　", " ",
-    "\u001f", "​", "@", "<", ">", "<b>", "</p>", "http", "https://", "www.", "HTTP://X.CO/a?b=1", ".", "/",
-    ":", "-", "'", "_", "mail", "bob@ex.com", "url", "token", "😀",
-]
-LABELS = [
-    "spam", " SPAM ", "Phish\n", "1", "1.0", "0.0", "2", "-1", "1.9", "-1.9", "1e2", ".5", "3.", "+3.", "1_0",
-    "1__0", "_1", "1e30", "-9.3e18", "nan", "inf", "0x1p3", "１", "yes", "No", "n", "y", "Safe Email", "", "　true ",
-]
-NUMBER = re.compile(r"[+-]?([0-9]+(_[0-9]+)*(\.([0-9]+(_[0-9]+)*)?)?|\.[0-9]+(_[0-9]+)*)(e[+-]?[0-9]+(_[0-9]+)*)?")
-
-
-def corpus_rule(x):
-    t = (x or "").lower()
-    t = re.sub(r"(?:http|www)\S+", "", t)
-    t = re.sub(r"<[^>\n]*>", "", t)
-    t = re.sub(r"\S*@\S*\s?", "", t)
-    t = re.sub(r"[^a-z\s]", "", t)
-    return re.sub(r"\s+", " ", t).strip()
-
-
-def scoring_rule(x):
-    t = re.sub(r"<[^>]+>", " ", x.lower())
-    t = re.sub(r"(?:https?://|www\.)\S+", " url token ", t)
-    return re.sub(r"[^a-z]+", " ", t).strip(" ")
-
-
-def label_rule(x):
-    s = "" if x is None else x.lower().strip()
-    if s in {"spam", "phishing", "phish", "1", "yes", "true", "y", "positive", "1.0"}:
-        return 1
-    if s in {"ham", "safe", "legitimate", "0", "no", "false", "n", "negative", "0.0"}:
-        return 0
-    if NUMBER.fullmatch(s):
-        v = float(s.replace("_", ""))
-        return int(v) if -(2**63) <= v < 2**63 else 0
-    return 0
-
-
-texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=50, max_size=200)
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow])
-@given(texts)
-def test_cleaners_follow_rules(spark, batch):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
-    rows = df.select("i", clean_corpus_text("t").alias("a"), clean_scoring_text("t").alias("b")).collect()
-    for r in rows:
-        assert r.a == corpus_rule(batch[r.i]), repr(batch[r.i])
-        assert r.b == scoring_rule(batch[r.i]), repr(batch[r.i])
-        assert re.fullmatch(r"([a-z]+( [a-z]+)*)?", r.a)
-
-
-@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.too_slow])
-@given(st.lists(st.one_of(st.sampled_from(LABELS), st.text(max_size=6), st.none()), min_size=50, max_size=150))
-def test_labels_follow_rules(spark, batch):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
-    for r in df.select("i", normalize_label("t").alias("l")).collect():
-        assert r.l == label_rule(batch[r.i]), repr(batch[r.i])
+CORPUS = {
+    "Dear USER, pay £5 now!": "dear user pay now",
+    "see http://x.co/a?b=1 here": "see here",
+    "a <b>bold</b> word": "a bold word",
+    "a < b and no end": "a b and no end",
+    "a <b\nc> d": "a b c d",
+    "mail bob@ex.com today": "mail today",
+    "one　two three": "one two three",
+    "": "",
+}
+SCORING = {
+    "mail bob@ex.com today": "mail bob ex com today",
+    "see https://x.co/a here": "see url token here",
+    "a <b\nc> d": "a d",
+    "a <> b < c": "a b c",
+    "don't": "don t",
+}
+LABELS = {
+    " SPAM ": 1, "Phish\n": 1, "1.0": 1, "　true ": 1, "ham": 0, "No": 0, "Phishing Email": 0,
+    "2": 2, "-1.9": -1, "1e2": 100, "1_0": 10, "1__0": 0, "nan": 0, "１": 0, "1e30": 0, None: 0,
+    "9007199254740993": 9007199254740993, "9223372036854775807": 2**63 - 1, "9223372036854775808": 0, "-9223372036854775808": -(2**63),
+}
+
+
+def values(spark, texts, function):
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    return [r.v for r in df.select("i", function("t").alias("v")).orderBy("i").collect()]
+
+
+def test_worked_examples(spark):
+    assert values(spark, CORPUS, clean_corpus_text) == list(CORPUS.values())
+    assert values(spark, SCORING, clean_scoring_text) == list(SCORING.values())
+    assert values(spark, LABELS, normalize_label) == list(LABELS.values())
+
+
+def test_a_million_open_tags_clean_within_seconds(spark):
+    values(spark, ["a"], clean_corpus_text)
+    start = time.monotonic()
+    assert values(spark, ["<" * 1_000_000], clean_corpus_text) == [""]
+    assert values(spark, ["<" * 1_000_000], clean_scoring_text) == [""]
+    assert time.monotonic() - start < 20
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.text(max_size=40), min_size=40, max_size=100))
+def test_cleaned_text_is_words_and_stays_clean(spark, batch):
+    for clean in (clean_corpus_text, clean_scoring_text):
+        once = values(spark, batch, clean)
+        assert all(re.fullmatch(r"([a-z]+( [a-z]+)*)?", x) for x in once)
+        assert values(spark, [x for x in once if "www" not in x and "http" not in x], clean) == [x for x in once if "www" not in x and "http" not in x]

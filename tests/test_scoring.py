@@ -11,11 +11,15 @@ def test_unknown_model_fails(spark, sf001):
         plans.score_batch(spark, sf001, model_id=1)
 
 
-def test_large_model_path_matches_inline_path(spark, sf001, monkeypatch):
-    inline = sorted(map(tuple, plans.score_batch(spark, sf001).collect()))
-    monkeypatch.setattr(scoring, "INLINE_TERM_LIMIT", 0)
-    joined = sorted(map(tuple, plans.score_batch(spark, sf001).collect()))
-    assert joined == inline
+def test_large_model_scores_like_a_small_one(spark):
+    large = [f"w{i}" for i in range(200_000)]
+    models = spark.createDataFrame([(1, 0.125, ["prize"], [2.0]), (2, 0.125, ["prize", *large], [2.0] + [-1.0] * len(large))], "model_id long, intercept double, terms array<string>, weights array<double>")
+    requests = spark.createDataFrame([(1, None, "a PRIZE, a prize"), (2, "app", "hello"), (3, "app", " ")], "request_id long, client_app string, email_text string")
+    for model_id in (1, 2):
+        verdicts, rejected = scoring.score(requests, models, model_id)
+        assert {(r.request_id, r.z) for r in verdicts.collect()} == {(1, 2.125), (2, 0.125)}
+        assert rejected.count() == 1
+    assert scoring.score_all_models(requests, models).count() == 4
 
 
 def test_rows_plus_rejects_equal_input(spark, sf001):
