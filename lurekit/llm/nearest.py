@@ -3,8 +3,8 @@
 Every vector belongs to the cell of its nearest pivot.  From each cell's size
 and radius follow bounds on the products between any two cells: a lower bound
 that at least k products of a query cell reach, and an upper bound that rules
-out cells which cannot.  Only the remaining cells are sent to a query cell,
-and products are computed there, block by block.
+out cells which cannot.  Queries are only sent to the remaining cells, and
+products are computed there, block by block.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from lurekit.plans.tables import read_table, ship_package
 
 #: Pivots drawn by a hash of the vectors' ids, and vectors of a cell in one block at most.
 PIVOTS, BLOCK = 64, 4096
-#: Parts that the blocks of a cell are dealt to, so that no cell is one task's work.
-SPREAD = 8
 
 
 def _padded(vectors: list, width: int) -> np.ndarray:
@@ -88,8 +86,8 @@ def nearest(df: DataFrame, queries: DataFrame, id_column: str, vector_column: st
     summary = [b.groupBy("cell").agg(F.sum("n").alias("n"), F.max("radius").alias("radius")).collect() for b in (query_blocks, blocks)]  # a row per pivot
     spark = df.sparkSession
     routes = spark.createDataFrame(_routes(pivots, *summary, k), "cell long, query_cell long")  # at most PIVOTS squared
-    sent = blocks.join(F.broadcast(routes), "cell").select("query_cell", F.pmod(F.xxhash64("ids"), F.lit(SPREAD)).alias("part"), "ids", "vectors")
-    asking = query_blocks.select(F.col("cell").alias("query_cell"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    # Queries travel, in as many copies as they have cells to visit; every data block moves once.
+    asking = query_blocks.withColumnRenamed("cell", "query_cell").join(F.broadcast(routes), "query_cell").select("cell", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
@@ -116,7 +114,7 @@ def nearest(df: DataFrame, queries: DataFrame, id_column: str, vector_column: st
         yield from flush()
 
     ship_package(spark)
-    pairs = asking.join(sent, ["query_cell", "part"]).select("query_ids", "query_vectors", "ids", "vectors")
+    pairs = asking.join(blocks, "cell").select("query_ids", "query_vectors", "ids", "vectors")
     ranked = pairs.mapInArrow(solve, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return ranked.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
