@@ -10,6 +10,8 @@ with Spark's own format, and applying it is one narrow stage.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -24,6 +26,8 @@ from lurekit.operators.scoring import split_blank
 NUM_FEATURES = 1 << 16
 REG_PARAM = 0.1
 FOLDS = 5
+#: The solver converges long before; reaching this many iterations is reported.
+MAX_ITERATIONS = 200
 
 
 def feature_words(text: Column | str) -> Column:
@@ -40,7 +44,7 @@ def labelled_rows(mail: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isin(0, 1)).withColumn("target", F.col("label").cast("double"))
 
 
-def pipeline(reg_param: float = REG_PARAM, max_iter: int = 25) -> Pipeline:
+def pipeline(reg_param: float = REG_PARAM, max_iter: int = MAX_ITERATIONS) -> Pipeline:
     return Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
@@ -61,7 +65,11 @@ def balanced(train_rows: DataFrame) -> DataFrame:
 
 
 def fit(train_rows: DataFrame) -> PipelineModel:
-    return pipeline().fit(balanced(train_rows))
+    """Fit the classifier; warns when the solver stopped before it converged."""
+    model = pipeline().fit(balanced(train_rows))
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"the classifier did not converge within {MAX_ITERATIONS} iterations", stacklevel=2)
+    return model
 
 
 def fold_of(msg_id: Column | str, folds: int = FOLDS) -> Column:

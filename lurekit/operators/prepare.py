@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,24 +176,32 @@ def profile_table(df: DataFrame) -> DataFrame:
     )
 
 
-def draw_rows(df: DataFrame, n: int = 100, seed: int = 42, key_cols: Sequence[str] | None = None) -> DataFrame:
-    """The ``n`` rows with the smallest seeded 64-bit hash of their key columns.
-
-    Keys default to all columns.  This is a per-partition top-n followed by one
-    small merge, and depends only on the data and the seed, not on partitioning.
-    """
-    keys = [F.col(f"`{c}`") for c in (key_cols or df.columns)]
-    ranked = df.withColumn("_k", F.xxhash64(F.lit(seed), *keys))
-    return ranked.orderBy("_k", *keys).limit(n).drop("_k")
+def has_more_rows(df: DataFrame, n: int) -> bool:
+    """Whether a table has more than ``n`` rows; reads no more than it needs to tell."""
+    return df.limit(n + 1).count() > n
 
 
-def sample_rows(df: DataFrame, n: int = 100, seed: int = 42, key_cols: Sequence[str] | None = None) -> DataFrame:
-    """Exactly ``n`` rows drawn uniformly without replacement, repeatably.
+def draw_rows(df: DataFrame, n: int = 100, seed: int = 42, id_col: str = "msg_id") -> DataFrame:
+    """``n`` rows drawn uniformly without replacement; the same rows and seed give the same draw.
 
-    See ``draw_rows``.  With ``n`` rows or fewer the result is empty.
+    Rows that share an id are numbered, and the ``n`` smallest hashes of seed,
+    id and number are drawn, so every copy of a message has its own chance.
+    Only the id column is read for the draw: draw from the raw table and clean
+    the drawn rows afterwards.
     """
-    enough = df.limit(n + 1).count() > n
-    return draw_rows(df, n if enough else 0, seed, key_cols)
+    keyed = df.withColumn("_id", F.xxhash64(id_col))
+    copies = keyed.groupBy("_id").agg(F.count(F.lit(1)).alias("n")).select("_id", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("_copy"))
+    drawn = copies.orderBy(F.xxhash64(F.lit(seed), "_id", "_copy"), "_id", "_copy").limit(n)
+    # At most n ids, so they are safe to broadcast.
+    found = keyed.join(F.broadcast(drawn.select("_id").distinct()), "_id", "left_semi")
+    number = F.row_number().over(Window.partitionBy("_id").orderBy(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    numbered = found.withColumn("_copy", number.cast("long"))
+    return numbered.join(F.broadcast(drawn), ["_id", "_copy"], "left_semi").drop("_id", "_copy")
+
+
+def sample_rows(df: DataFrame, n: int = 100, seed: int = 42, id_col: str = "msg_id") -> DataFrame:
+    """Exactly ``n`` rows as ``draw_rows`` draws them; none when the table has ``n`` rows or fewer."""
+    return draw_rows(df, n, seed, id_col) if has_more_rows(df, n) else df.limit(0)
 
 
 def empty_cleaned_texts(mail: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from lurekit.operators import labels, prepare, terms
 from lurekit.plans.tables import read_table, work_dir
-from lurekit.sources.sinks import read_training_csv, write_sample_csv, write_training_csv
+from lurekit.sources.sinks import TRAINING_SCHEMA, read_training_csv, write_training_csv
+
+#: Rows of the sample written beside a training set that has more.
+SAMPLE_ROWS = 100
 
 
 @dataclass
@@ -59,9 +62,9 @@ def run_preparation(spark: SparkSession, raw: DataFrame, out_dir: str) -> Prepar
     training_path = os.path.join(out_dir, "clean_training_data")
     write_training_csv(prepare.training_set(prepared), training_path)
     sample_path = os.path.join(out_dir, "sample_data")
-    wrote_sample = write_sample_csv(
-        prepared.select("msg_id", F.col("cleaned_text").alias("text"), "label"), sample_path
-    )
+    wrote_sample = prepare.has_more_rows(prepared, SAMPLE_ROWS)
+    if wrote_sample:
+        write_training_csv(prepare.training_set(prepare.draw_rows(prepared, SAMPLE_ROWS)).coalesce(1), sample_path)
 
     reports = {
         "class_distribution": labels.class_distribution_of(prepared),
@@ -97,13 +100,14 @@ def export_training_set(spark: SparkSession, base: str) -> DataFrame:
     return read_training_csv(spark, path)
 
 
-def export_sample(spark: SparkSession, base: str, n: int = 100, seed: int = 42) -> DataFrame:
+def export_sample(spark: SparkSession, base: str, n: int = SAMPLE_ROWS, seed: int = 42) -> DataFrame:
     """Write the 100-row sample CSV when the training set is large enough; read it back."""
     path = os.path.join(work_dir(spark, "sample"), "sample_data")
-    prepared = prepare.prepare_messages(read_table(spark, base, "mail_messages", spread=True))
-    rows = prepared.select("msg_id", F.col("cleaned_text").alias("text"), "label")
-    if not write_sample_csv(rows, path, n, seed):
-        return spark.createDataFrame([], "text string, label long")
+    mail = read_table(spark, base, "mail_messages")
+    if not prepare.has_more_rows(mail, n):
+        return spark.createDataFrame([], TRAINING_SCHEMA)
+    drawn = prepare.prepare_messages(prepare.draw_rows(mail, n, seed))
+    write_training_csv(prepare.training_set(drawn).coalesce(1), path)
     return read_training_csv(spark, path)
 
 

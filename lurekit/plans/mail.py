@@ -9,7 +9,6 @@ only needs labels never runs the text cleaner.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lurekit.functions import clean_corpus_text as corpus_cleaner
 from lurekit.operators import labels, monitoring, prepare, terms
@@ -117,8 +116,7 @@ def preview_cleaned(spark: SparkSession, base: str, chars: int = 200) -> DataFra
 
 
 def sample_rows(spark: SparkSession, base: str, n: int = 100, seed: int = 42) -> DataFrame:
-    rows = prepared(spark, base).select("msg_id", F.col("cleaned_text").alias("text"), "label")
-    return prepare.sample_rows(rows, n, seed).select("text", "label")
+    return prepare.training_set(prepare.prepare_messages(prepare.sample_rows(mail(spark, base), n, seed)))
 
 
 def avg_length_by_class(spark: SparkSession, base: str) -> DataFrame:

@@ -40,8 +40,19 @@ def cross_validated_classifier(spark: SparkSession, base: str) -> DataFrame:
     return classifier.cross_validate(read_table(spark, base, "mail_messages", spread=True))
 
 
-def score_with_fitted(spark: SparkSession, base: str) -> DataFrame:
-    path, _ = fit_and_save(spark, base)
-    model = PipelineModel.load(path)
-    verdicts, _ = classifier.score_with_model(read_table(spark, base, "score_requests", spread=True), model)
-    return verdicts
+def score_saved(spark: SparkSession, requests: DataFrame, model_path: str, out_dir: str) -> DataFrame:
+    """Score requests with a saved classifier.
+
+    Writes ``verdicts`` and the quarantined ``rejects`` (with their reason)
+    under ``out_dir`` and returns the written verdicts.
+    """
+    verdicts, rejects = classifier.score_with_model(requests, PipelineModel.load(model_path))
+    rejects.write.parquet(os.path.join(out_dir, "rejects"))
+    verdicts.write.parquet(os.path.join(out_dir, "verdicts"))
+    return spark.read.parquet(os.path.join(out_dir, "verdicts"))
+
+
+def score_with_fitted(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Verdicts on ``score_requests`` by the classifier saved at ``model_path``; without a path, one is fitted first."""
+    path = model_path or fit_and_save(spark, base)[0]
+    return score_saved(spark, read_table(spark, base, "score_requests", spread=True), path, work_dir(spark, "fitted-scores"))

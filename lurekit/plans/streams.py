@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lurekit.operators import scoring
-from lurekit.plans.tables import table_path, work_dir
+from lurekit.plans.tables import spread_rows, table_path, work_dir
 from lurekit.streaming import jobs
 from lurekit.streaming.jobs import StreamSource
 
@@ -26,6 +26,10 @@ def _wait(*queries) -> None:
             raise q.exception()
 
 
+def _source(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return spread_rows(StreamSource.of(spark, table_path(base, name)).read(spark))
+
+
 def _model(spark: SparkSession, base: str, model_id: int) -> scoring.LinearModel:
     (model,) = scoring.load_models(spark.read.parquet(table_path(base, "scoring_models")), model_id)
     return model
@@ -33,7 +37,7 @@ def _model(spark: SparkSession, base: str, model_id: int) -> scoring.LinearModel
 
 def score_stream(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
     root = work_dir(spark, "score-stream")
-    source = StreamSource.of(spark, table_path(base, "score_requests")).read(spark)
+    source = _source(spark, base, "score_requests")
     verdicts, rejects = os.path.join(root, "verdicts"), os.path.join(root, "rejects")
     _wait(*jobs.score_stream(source, _model(spark, base, model_id), verdicts, rejects, os.path.join(root, "_checkpoints")))
     return spark.read.parquet(verdicts)
@@ -41,7 +45,7 @@ def score_stream(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT
 
 def stream_rejected_requests(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "reject-stream")
-    source = StreamSource.of(spark, table_path(base, "score_requests")).read(spark)
+    source = _source(spark, base, "score_requests")
     out = os.path.join(root, "rejects")
     _wait(jobs.reject_stream(source, out, os.path.join(root, "_checkpoint")))
     return spark.read.parquet(out)
@@ -54,7 +58,7 @@ def _fill_verdicts(spark: SparkSession, counts: DataFrame) -> DataFrame:
 
 def stream_verdict_counts(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
     root = work_dir(spark, "verdict-count-stream")
-    source = StreamSource.of(spark, table_path(base, "score_requests")).read(spark)
+    source = _source(spark, base, "score_requests")
     out = os.path.join(root, "counts")
     _wait(jobs.verdict_count_stream(source, _model(spark, base, model_id), out, os.path.join(root, "_checkpoint")))
     counts = jobs.read_latest(spark, out)
@@ -65,7 +69,7 @@ def stream_verdict_counts(spark: SparkSession, base: str, model_id: int = scorin
 
 def streaming_label_counts(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "label-count-stream")
-    source = StreamSource.of(spark, table_path(base, "mail_messages")).read(spark)
+    source = _source(spark, base, "mail_messages")
     out = os.path.join(root, "counts")
     _wait(jobs.label_count_stream(source, out, os.path.join(root, "_checkpoint")))
     counts = jobs.read_latest(spark, out)
@@ -76,7 +80,7 @@ def streaming_label_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_top_words(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "top-word-stream")
-    source = StreamSource.of(spark, table_path(base, "mail_messages")).read(spark)
+    source = _source(spark, base, "mail_messages")
     out = os.path.join(root, "top")
     _wait(jobs.top_word_stream(source, out, os.path.join(root, "_checkpoint")))
     top = jobs.read_latest(spark, out)
@@ -87,7 +91,7 @@ def streaming_top_words(spark: SparkSession, base: str) -> DataFrame:
 
 def prepare_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "prepare-stream")
-    source = StreamSource.of(spark, table_path(base, "mail_messages")).read(spark)
+    source = _source(spark, base, "mail_messages")
     out = os.path.join(root, "prepared")
     _wait(jobs.prepare_stream(source, out, os.path.join(root, "_checkpoint")))
     return spark.read.parquet(out)

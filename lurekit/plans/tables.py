@@ -18,20 +18,25 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan a table; with ``spread``, use all cores even when it has few splits.
+#: Session setting with the number of partitions that text-cleaning jobs spread a table over.
+PARTITIONS_SETTING = "spark.lurekit.inputPartitions"
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the session asks for, or as it was read.
 
-    Text cleaning is CPU-bound, so a table stored as one row group would leave
-    all but one core idle; jobs that clean text ask for ``spread``.  Large
-    tables have at least as many splits as cores and are left as they are, so
-    no shuffle is added at scale.
+    Cleaning text is CPU-bound and one row group is one task, so a small table
+    in a single file gains from ``PARTITIONS_SETTING``.  Tables of many files
+    need no such shuffle.
     """
+    wanted = df.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    return df.repartition(int(wanted)) if wanted else df
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """Scan a table; jobs that clean text ask for ``spread`` (see ``spread_rows``)."""
     df = spark.read.parquet(table_path(base, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_rows(df) if spread else df
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

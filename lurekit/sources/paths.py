@@ -13,3 +13,9 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     if not fs.exists(hadoop_path):
         return None
     return "file" if fs.getFileStatus(hadoop_path).isFile() else "dir"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its files; callers pass only folders that they wrote themselves."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lurekit.operators.prepare import draw_rows
-
 TRAINING_SCHEMA = "text string, label long"
 
 
@@ -33,15 +31,3 @@ def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
 
     df = spark.read.schema(TRAINING_SCHEMA).option("header", True).csv(path)
     return df.select(F.coalesce("text", F.lit("")).alias("text"), "label")
-
-
-def write_sample_csv(training: DataFrame, path: str, n: int = 100, seed: int = 42) -> bool:
-    """Write a repeatable ``n``-row sample, only when the set has more than ``n`` rows.
-
-    Returns whether a sample was written.  The sample is at most ``n`` rows, so
-    it is written as one file.
-    """
-    if training.limit(n + 1).count() <= n:
-        return False
-    write_training_csv(draw_rows(training, n, seed).coalesce(1), path)
-    return True

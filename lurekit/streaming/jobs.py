@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import deque
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lurekit.functions import WS, normalize_label
 from lurekit.operators import prepare, scoring
 from lurekit.operators.terms import ranked_words
-from lurekit.sources.paths import path_kind
+from lurekit.sources.paths import path_kind, remove_folder
+
+#: Result folders that a running count keeps, so that readers of the one before the last are not disturbed.
+KEPT_RESULTS = 10
 
 
 @dataclass
@@ -32,18 +36,13 @@ class StreamSource:
     folder: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
-    spread: bool = False
 
     @staticmethod
     def of(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> "StreamSource":
-        """A folder as is; a single file becomes its folder plus a name filter.
-
-        A single file arrives as one split, so its rows are spread over all
-        cores before the per-row work.
-        """
+        """A folder as is; a single file becomes its folder plus a name filter."""
         if path_kind(spark, path) == "file":
             folder, name = path.rstrip("/").rsplit("/", 1)
-            return StreamSource(folder, name, max_files_per_trigger, spread=True)
+            return StreamSource(folder, name, max_files_per_trigger)
         return StreamSource(path, None, max_files_per_trigger)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -53,8 +52,7 @@ class StreamSource:
             reader = reader.option("pathGlobFilter", self.file_glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        df = reader.parquet(self.folder)
-        return df.repartition(spark.sparkContext.defaultParallelism) if self.spread else df
+        return reader.parquet(self.folder)
 
     def _schema(self, spark: SparkSession):
         path = f"{self.folder}/{self.file_glob}" if self.file_glob else self.folder
@@ -70,14 +68,19 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> St
 def _start_table(df: DataFrame, path: str, checkpoint: str, available_now: bool, finish=None) -> StreamingQuery:
     """Complete-mode aggregation whose result after each micro-batch goes to its own folder.
 
-    Each batch writes ``path/batch=<id>/attempt=<uuid>``; nothing is removed.
-    A replayed batch writes a second attempt with the same rows.  Read the
-    current result with ``read_latest``.
+    Each batch writes ``path/result=<id>-<uuid>``; a replayed batch writes a
+    second folder with the same rows.  A running stream keeps its last
+    ``KEPT_RESULTS`` folders and removes the older ones that it wrote itself.
+    Read the current result with ``read_latest``.
     """
+    written: deque[str] = deque()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.parquet(os.path.join(path, f"batch={batch_id}", f"attempt=a{uuid.uuid4().hex}"))
+        written.append(os.path.join(path, f"result={batch_id:019d}-{uuid.uuid4().hex}"))
+        out.write.parquet(written[-1])
+        while len(written) > KEPT_RESULTS:
+            remove_folder(batch.sparkSession, written.popleft())
 
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -91,12 +94,9 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     """
     if path_kind(spark, path) is None:
         return None
-    allv = spark.read.parquet(path)
-    last = allv.agg(F.max("batch").alias("b")).first().b
-    if last is None:
-        return allv.drop("batch", "attempt").limit(0)
-    one = allv.where(F.col("batch") == last).agg(F.min("attempt").alias("a")).first().a
-    return allv.where((F.col("batch") == last) & (F.col("attempt") == one)).drop("batch", "attempt")
+    results = spark.read.parquet(path)
+    last = results.agg(F.max("result").alias("last")).first().last
+    return results.where(F.col("result") == last).drop("result")
 
 
 def _blank(text: Column) -> Column:

@@ -14,6 +14,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.lurekit.inputPartitions", "8")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 from lurekit.operators import labels, scoring
+from lurekit.plans import mail as mail_plans
 from lurekit.plans import scoring as scoring_plans
 from lurekit.streaming import jobs
 from lurekit.streaming.jobs import StreamSource
@@ -87,3 +88,45 @@ def test_top_word_stream_restart_matches_batch(spark, sf001, scratch):
     assert [tuple(r) for r in jobs.read_latest(spark, out).orderBy("rank").collect()] == [
         tuple(r) for r in expected.collect()
     ]
+
+
+def _arrive_in_two_runs(source, scratch, run):
+    """Run a stream after each half of a table has arrived."""
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for part in _split(source, os.path.join(scratch, "staging"), 2):
+        os.link(part, os.path.join(inbox, os.path.basename(part)))
+        run(inbox).awaitTermination()
+
+
+def test_reject_stream_restart_is_exactly_once(spark, sf001, scratch):
+    out, ckpt = os.path.join(scratch, "rejects"), os.path.join(scratch, "ckpt")
+    source = os.path.join(sf001, "score_requests.parquet")
+    _arrive_in_two_runs(source, scratch, lambda inbox: jobs.reject_stream(StreamSource(inbox).read(spark), out, ckpt))
+    assert _rows(spark.read.parquet(out)) == _rows(scoring_plans.split_blank_requests(spark, sf001))
+
+
+def test_verdict_count_stream_restart_keeps_totals(spark, sf001, scratch):
+    out, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    model = scoring.load_models(scoring_plans.models(spark, sf001), 9001)[0]
+    source = os.path.join(sf001, "score_requests.parquet")
+    _arrive_in_two_runs(source, scratch, lambda inbox: jobs.verdict_count_stream(StreamSource(inbox).read(spark), model, out, ckpt))
+    assert _rows(jobs.read_latest(spark, out)) == _rows(scoring_plans.verdict_counts(spark, sf001))
+
+
+def test_prepare_stream_restart_is_exactly_once(spark, sf001, scratch):
+    out, ckpt = os.path.join(scratch, "prepared"), os.path.join(scratch, "ckpt")
+    source = os.path.join(sf001, "mail_messages.parquet")
+    _arrive_in_two_runs(source, scratch, lambda inbox: jobs.prepare_stream(StreamSource(inbox).read(spark), out, ckpt))
+    columns = ["msg_id", "label", "cleaned_text"]
+    assert _rows(spark.read.parquet(out).select(columns)) == _rows(mail_plans.prepared(spark, sf001).select(columns))
+
+
+def test_running_counts_keep_a_bounded_number_of_results(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "KEPT_RESULTS", 2)
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "counts")
+    source = os.path.join(sf001, "mail_messages.parquet")
+    _split(source, inbox, 5)
+    jobs.label_count_stream(StreamSource(inbox, max_files_per_trigger=1).read(spark), out, os.path.join(scratch, "ckpt")).awaitTermination()
+    assert len([f for f in os.listdir(out) if f.startswith("result=")]) == 2
+    assert _rows(jobs.read_latest(spark, out)) == _rows(labels.label_counts(spark.read.parquet(source)))

@@ -123,13 +123,30 @@ def test_term_weights_shape(spark, sf001):
 
 
 def test_sample_rows_exact_repeatable_and_guarded(spark, sf001):
-    rows = mail.prepared(spark, sf001).select("msg_id", F.col("cleaned_text").alias("text"), "label")
+    rows = mail.mail(spark, sf001).select("msg_id", "body", "category")
     a = sorted(map(tuple, prepare.sample_rows(rows, 100, 42).collect()))
     b = sorted(map(tuple, prepare.sample_rows(rows.repartition(3), 100, 42).collect()))
     assert len(a) == 100 and a == b
-    small = rows.limit(100)
-    assert prepare.sample_rows(small, 100, 42).count() == 0
-    assert prepare.sample_rows(rows.limit(101), 100, 42).count() == 100
+    first = rows.orderBy("msg_id")
+    assert prepare.sample_rows(first.limit(100), 100, 42).count() == 0
+    assert prepare.sample_rows(first.limit(101), 100, 42).count() == 100
+
+
+def test_copies_and_rows_without_id_are_drawn_one_by_one(spark):
+    rows = spark.createDataFrame([(i // 2, f"text {i // 2}") for i in range(40)] + [(None, "a"), (None, "b")], "msg_id long, body string")
+    sizes = set()
+    for seed in range(5):
+        drawn = prepare.draw_rows(rows, 20, seed)
+        per_text = [r["count"] for r in drawn.groupBy("body").count().collect()]
+        assert drawn.columns == rows.columns and sum(per_text) == 20
+        sizes |= set(per_text)
+    assert sizes == {1, 2}
+    assert sorted(map(str, prepare.draw_rows(rows, 42, 1).collect())) == sorted(map(str, rows.collect()))
+
+
+def test_only_drawn_rows_are_cleaned(spark, sf001):
+    plan = mail.sample_rows(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("regexp_replace") < plan.index("LeftSemi")
 
 
 def test_class_distribution_laws(spark, sf001):
