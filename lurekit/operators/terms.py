@@ -11,9 +11,8 @@ Spark limits on the map side before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -197,35 +196,16 @@ def approx_vocabulary_size(prepared: DataFrame, lg_k: int = 14) -> DataFrame:
     return per.unionByName(overall).select("label", F.hll_sketch_estimate("sk").alias("approx_words"))
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        for batch in batches:
-            tokens = batch["words"].explode().dropna()
-            if tokens.empty:
-                continue
-            kept = kept.add(tokens.value_counts(), fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        yield pd.DataFrame({"word": kept.index.astype(str), "n": kept.values.astype("int64")})
-
-    return summarise
-
-
-def approx_top_words(prepared: DataFrame, n: int = 20, k: int = 1, counters: int = 2000) -> DataFrame:
+def approx_top_words(prepared: DataFrame, n: int = 20, k: int = 1, tracked: int = 10_000) -> DataFrame:
     """Approximate top ``n`` content words of class ``k`` in bounded memory.
 
-    Each partition keeps a Misra-Gries summary of at most ``counters`` words
-    while streaming through its messages' content words (one array per
-    message crosses to Python, not one row per token); the summaries are summed per word in
-    one small shuffle.  Estimates undercount by at most T/(counters+1), T the
-    number of content tokens of the class.
+    One frequent-items sketch per task tracks at most ``tracked`` words, and
+    the sketches are merged.  With the default an estimate is off by less than
+    0.03% of the class's content tokens.
     """
-    per_message = prepared.where(F.col("label") == F.lit(k).cast("long")).select(content_words().alias("words"))
-    summaries = per_message.mapInPandas(_misra_gries(counters), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n_est"))
-    return merged.orderBy(F.desc("n_est"), "word").limit(n)
+    words = prepared.where(F.col("label") == F.lit(k).cast("long")).select(F.explode(content_words()).alias("word"))
+    top = words.agg(F.expr(f"approx_top_k(word, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias("word", "n_est")).orderBy(F.desc("n_est"), "word")
 
 
 def _llr(c12: Column, c1: Column, c2: Column, big_n: Column) -> Column:
