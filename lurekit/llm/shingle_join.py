@@ -26,7 +26,7 @@ from lurekit.llm.batches import map_batches, texts
 from lurekit.llm.components import connected_components
 from lurekit.llm.matching import distinct_groups, of_chosen
 from lurekit.operators.reuse import materialize
-from lurekit.plans.tables import read_table, ship_package
+from lurekit.plans.tables import read_table
 
 WORDS = 5
 SKETCH_WORDS = 16  # of 64 bits
@@ -42,10 +42,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(size - 1, x, "u8"))) for x in (_ODD[0], np.uint64(pow(int(_ODD[0]), -1, 1 << 64))))
+
+
+#: Bytes hashed at a time, which bounds memory for long texts, and the powers for so many.
+SLICE = 1 << 15
+_SLICE_POWERS = _powers(2 * SLICE)
+#: A random number for each byte: none for white space, and the same for A-Z as for a-z.
+_CODES = np.array([0 if bytes([b]).isspace() else xxhash.xxh64_intdigest(bytes([b]).lower()) for b in range(256)], "u8")
+
+
 def word_hashes(text: str) -> np.ndarray:
-    """Hashes of the words between ASCII white space, A-Z in lower case."""
-    words = text.encode("utf-8", "replace").lower().split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), "u8", len(words))
+    """Hashes of the words between ASCII white space, A-Z in lower case.
+
+    A word's hash is the polynomial of its bytes.  All words of a slice are
+    summed at once from its start, then shifted back to their own.
+    """
+    raw = np.frombuffer(text.encode("utf-8", "replace"), "u1")
+    shown = np.append(False, _CODES[raw] != 0)
+    starts = np.flatnonzero(shown[1:] > shown[:-1])
+    found, first = np.empty(len(starts), "u8"), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = int(np.searchsorted(starts, begin + SLICE))
+        codes = _CODES[raw[begin : starts[last] if last < len(starts) else len(raw)]]
+        up, down = _SLICE_POWERS if len(codes) <= 2 * SLICE else _powers(len(codes))
+        own = starts[first:last] - begin
+        found[first:last] = np.add.reduceat(codes * up[: len(codes)], own) * down[own]
+        first = last
+    return mix(found)
 
 
 def shingles(text: str) -> np.ndarray:
@@ -92,37 +119,28 @@ def block_keys(found: np.ndarray) -> np.ndarray:
 
 
 def _describe():
+    seen: set[bytes] = set()
+
+    def new(own: np.ndarray) -> bool:
+        mark = xxhash.xxh3_128_digest(own.tobytes())
+        if len(seen) > 1_000_000:
+            seen.clear()
+        return len(own) > 0 and mark not in seen and not seen.add(mark)
+
     def describe(batch: pa.RecordBatch):
         sets = [shingles(t) for t in texts(batch.column(1))]
         prints = [[int(x.sum(dtype="u8")), int(np.bitwise_xor.reduce(mix(x)))] if len(x) else [0, 0] for x in sets]
         low, high = (pa.array(np.array([p[i] for p in prints], "u8").view("i8")) for i in (0, 1))
         rows = pa.array([sketch(x) for x in sets], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in sets], pa.int64()), low, high, rows], ["doc", "n", "low", "high", "sketch"])
+        # Of equal sets in one task, the keys of the first are enough.
+        keys = [block_keys(x) if new(x) else x[:0] for x in sets]
+        ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int64())
+        keys = pa.LargeListArray.from_arrays(ends, pa.array(np.concatenate(keys).view("i8"))).cast(pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in sets], pa.int64()), low, high, rows, keys], ["doc", "n", "low", "high", "sketch", "keys"])
 
     return describe
 
 
-def _keys():
-    seen: set[bytes] = set()
-
-    def keys(batch: pa.RecordBatch):
-        docs, found = [], []
-        for doc, text in zip(batch.column(0).to_pylist(), texts(batch.column(1))):
-            own = shingles(text)
-            # Of equal sets in one task the first is enough.
-            mark = xxhash.xxh3_128_digest(own.tobytes())
-            if len(own) and mark not in seen:
-                if len(seen) > 1_000_000:
-                    seen.clear()
-                seen.add(mark)
-                found.append(block_keys(own))
-                docs.append(np.full(len(found[-1]), doc, "i8"))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view("i8")), pa.array(np.concatenate(docs))], ["key", "doc"])
-
-    return keys
-
-
 def _close(a: str, b: str):
     """Sizes and sketches of two sides allow the similarity."""
     apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
@@ -180,16 +198,14 @@ def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
     by links.  A null or empty text has no shingles and links with nothing;
     repeated rows are copies like any other; ids must be integers.
     """
-    spark = df.sparkSession
     documents = df.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    described = materialize(map_batches(documents, _describe, "doc long, n long, low long, high long, sketch array<long>"))
+    described = materialize(map_batches(documents, _describe, "doc long, n long, low long, high long, sketch array<long>, keys array<long>"))
     filled = described.where("n > 0")
     copies = filled.groupBy("n", "low", "high").agg(F.min("doc").alias("head"))
     heads = materialize(filled.join(copies, ["n", "low", "high"]).select("doc", "head", "n", "sketch").dropDuplicates(["doc", "head"]))
     facts = heads.where("doc = head").select(F.col("head").alias("doc"), "n", "sketch")
 
-    ship_package(spark)
-    keys = map_batches(documents, _keys, "key long, doc long")
+    keys = described.select(F.explode("keys").alias("key"), "doc")
     repeated = keys.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(distinct_groups, "key long, doc long")
     blocks = repeated.join(heads.select("doc", "head"), "doc").select("key", F.col("head").alias("doc")).distinct()
     sizes = F.count("*")
