@@ -89,7 +89,8 @@ def fit_votes(measured: DataFrame) -> dict[str, dict[int, float]]:
     empty table gives even odds.
     """
     rules = votes()
-    patterns = materialize(measured.select(*(v.alias(k) for k, v in rules.items())).groupBy(*rules).agg(F.count("*").cast("double").alias("n")))
+    # Few rows, read by every iteration: one partition makes each a single task.
+    patterns = materialize(measured.select(*(v.alias(k) for k, v in rules.items())).groupBy(*rules).agg(F.count("*").cast("double").alias("n")).repartition(1))
     clean = F.when(F.least(*rules) < 0, 0.1).otherwise(0.9)
     odds: dict[str, dict[int, float]] = {}
     for _ in range(ITERATIONS):
