@@ -2,8 +2,8 @@
 
 Markup is stripped into lines, one per block element.  Each line is as long as
 its own text, without links; lines of menus, adverts and other page furniture
-count as empty.  Sums over sliding windows of lines surge where an article
-begins and dive where it ends, and the text between those points is kept.
+count as empty.  Sums over sliding windows of lines surge where text begins
+and dive where it ends, and everything between those points is kept.
 """
 
 from __future__ import annotations
@@ -28,12 +28,14 @@ FURNITURE = frozenset("aside button canvas datalist dialog footer form head ifra
 MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr login menu menus modal nav navbar navigation newsletter notice notices popup promo promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
 #: The same for elements outside the article only; inside, they hold its title.
 OUTER_MARKS = frozenset("header masthead topbar".split())
+#: Elements whose links are text; menus are made of other ones.
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p".split())
 PARAGRAPH_ENDS = "p li dt dd td th tr option".split()
 UNFINISHED_TAG = re.compile(r"<(?:[a-zA-Z/!?][^>]*)?\Z")
 
 
 class Lines(HTMLParser):
-    """Collects lines as [text, text outside links, inside an article]; furniture leaves an empty line."""
+    """Collects lines as [text, length without links of menus, inside an article]; furniture leaves an empty line."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -42,6 +44,7 @@ class Lines(HTMLParser):
         self.unlinked = 0
         self.skipped = ""  # name of the furniture element that is open
         self.depth = self.links = self.articles = 0
+        self.prose = False
 
     def end_line(self, empty: bool = False) -> None:
         text = " ".join("".join(self.parts).split())
@@ -73,6 +76,8 @@ class Lines(HTMLParser):
             self.end_line(empty=True)
             self.skipped, self.depth = tag, 1
             return
+        if tag not in INLINE:
+            self.prose = tag in PROSE
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
 
@@ -90,42 +95,39 @@ class Lines(HTMLParser):
             self.links = 0
         elif tag not in INLINE:
             self.end_line()
+            self.prose = False
             self.articles = max(0, self.articles - (tag in ("article", "main")))
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.parts.append(data)
-            if not self.links:
+            if self.prose or not self.links:
                 self.unlinked += len(data.strip())
 
 
-def main_text(html: str, window: int = 4, surge: int = 80) -> str:
+def main_text(html: str, window: int = 4) -> str:
     """The article of a page, blocks joined by one space.
 
-    Lines inside an article element are kept as they are.  On pages without
-    one, a region runs from the line where the sum of the next ``window``
-    lines first exceeds zero to the line where it falls to zero again; regions
-    whose sums surge above ``surge`` characters are kept, or the largest
-    region if none does.
+    Lines are weighed by their text outside links, and paragraphs, headings
+    and lines inside an article element by all their text.  The sum over
+    ``window`` lines dives to zero in menus and other lists of links, and
+    surges where text begins.  All lines outside the windows without weight
+    are kept, also short ones and a few links beside text.
     """
     parser = Lines()
     parser.feed(UNFINISHED_TAG.sub("", html) if html.rfind("<") > html.rfind(">") else html)
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(inside and text for text, _, inside in lines):
-        return " ".join(text for text, _, inside in lines if inside and text)
-    lengths = [unlinked for _, unlinked, _ in lines]
-    sums = [sum(lengths[i : i + window]) for i in range(len(lengths))]
-    regions, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if start is None and total and lengths[i]:
-            start = i  # surge
-        elif start is not None and not total:
-            regions.append((max(sums[start:i]), start, i))  # dive
-            start = None
-    kept = [r for r in regions if r[0] >= surge] or sorted(regions, key=lambda r: (-r[0], r[1]))[:1]
-    return " ".join(lines[i][0] for _, start, end in kept for i in range(start, end) if lengths[i])
+    weights = [len(text) if inside else unlinked for text, unlinked, inside in lines]
+    kept, total = [True] * len(lines), sum(weights[:window])
+    for end in range(min(window, len(lines)), len(lines) + 1):
+        start = max(0, end - window)
+        if not total:
+            kept[start:end] = [False] * (end - start)
+        if end < len(lines):
+            total += weights[end] - weights[start]
+    return " ".join(text for (text, _, _), k in zip(lines, kept) if k and text)
 
 
 def extract_main_text(df: DataFrame, html_column: str = "html") -> DataFrame:

@@ -57,6 +57,10 @@ def test_main_text():
     assert main_text.main_text(page.format("<article><h1>A &amp; B</h1><p>one <b>two</b>\n three<div class='comments'><p>nice!</p></div></article>")) == "A & B one two three"
     long = "Some sentence of an article that goes on. " * 4
     assert main_text.main_text(page.format(f"<div><p>{long}</p><p>End.</p></div>")) == f"{long.strip()} End."
+    menu = "".join(f"<li><a href='/{i}'>Menu {i}</a></li>" for i in range(6))
+    teasers = "<article><h2><a href='/1'>Teaser</a></h2></article>"
+    assert main_text.main_text(page.format(f"{teasers}<div><p>{long}</p><p><a href='/2'>A source</a></p></div><ul>{menu}</ul><p>Short.</p>")) == f"Teaser {long.strip()} A source Short."
+    assert main_text.main_text(page.format(f"<article><p>Short.</p><ul>{menu}</ul></article>")) == "Short. " + " ".join(f"Menu {i}" for i in range(6))
     assert main_text.main_text("") == "" and main_text.main_text("<p>cut <a hre") == "cut"
 
 
