@@ -2,9 +2,10 @@
 
 Of all suffixes only those that start at a minimiser are kept: the position
 whose next words hash lowest among its neighbours.  The choice depends on the
-words alone, so equal passages keep the same suffixes.  Suffixes are sorted,
-neighbours that begin alike are compared, and their match is extended to the
-left and right, word by word, in the full texts.
+words alone, so equal passages keep the same suffixes.  Around suffixes that
+begin alike, every passage of the least length is sorted with its copies, and
+the match with the document before is extended to the left and right, word by
+word, in the full texts.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ SLICE = 1 << 18
 PAIR = "doc long, at long, other long, other_at long, edge int, part int, key long"
 
 
-def prefixes(words: np.ndarray) -> np.ndarray:
-    """A hash of the next ``PREFIX`` words at every position that has so many, built by doubling."""
+def prefixes(words: np.ndarray, length: int = PREFIX) -> np.ndarray:
+    """A hash of the next ``length`` words at every position that has so many, built by doubling."""
     found, width = words, 1
-    for step in f"{PREFIX:b}"[1:]:
+    for step in f"{length:b}"[1:]:
         found = found[:-width] * np.uint64(pow(_FACTOR, width, 1 << 64)) + found[width:]
         width *= 2
         if step == "1":
@@ -44,7 +45,7 @@ def prefixes(words: np.ndarray) -> np.ndarray:
 
 
 def suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the kept suffixes, the first and last of each hash."""
+    """Hashes and positions of the kept suffixes."""
     if len(words) < LEAST_WORDS:
         return np.empty(0, "u8"), np.empty(0, "i8")
     found, kept = prefixes(words), []
@@ -52,9 +53,6 @@ def suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         window = np.lib.stride_tricks.sliding_window_view(found[start : start + SLICE + SPARSE - 1], SPARSE)
         kept.append(start + np.unique(window.argmin(1) + np.arange(len(window))))
     places = np.unique(np.concatenate(kept))
-    _, first = np.unique(found[places], return_index=True)
-    _, last = np.unique(found[places][::-1], return_index=True)
-    places = places[np.union1d(first, len(places) - 1 - last)]
     return found[places], places
 
 
@@ -71,11 +69,29 @@ def _suffixes():
     return find
 
 
+def _passages():
+    """Every passage of ``LEAST_WORDS`` words that may have kept one of the given suffixes."""
+
+    def find(batch: pa.RecordBatch):
+        for doc, places, words in zip(*(c.to_pylist() for c in batch.columns)):
+            if len(words) < 4 * LEAST_WORDS:
+                continue
+            found, places = prefixes(np.frombuffer(words, "<u4").astype("u8"), LEAST_WORDS), np.array(places)
+            change = np.zeros(len(found) + 1, "i8")
+            np.add.at(change, np.clip(places - SPARSE + 1, 0, len(found)), 1)
+            np.add.at(change, np.clip(places + 1, 0, len(found)), -1)
+            at = np.flatnonzero(np.cumsum(change[:-1]))
+            yield pa.RecordBatch.from_arrays([pa.array(found[at].view("i8")), pa.array(np.full(len(at), doc, "i8")), pa.array(at)], ["key", "doc", "at"])
+
+    return find
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each suffix with the nearest one before it from another document, if both begin alike.
+    """Each passage with the last copy in the document before.
 
-    The first and last suffix of the task are also given, as edges 1 and 2, to
-    be compared with those of the tasks next to it.
+    Expects rows sorted by key, doc and place, and all rows of a key and doc
+    in one task.  Those of the task's first document and its last row are also
+    given, as edges 1 and 2, to be compared with the tasks next to it.
     """
     part, last = TaskContext.get().partitionId(), None
 
@@ -87,43 +103,54 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         key, doc, at = (c.to_numpy() for c in batch.columns)
-        if last is None:
-            yield rows(key[:1], doc[:1], at[:1], doc[:1], at[:1], 1)
-        else:
-            key, doc, at = (np.concatenate([x, c]) for x, c in zip(last, (key, doc, at)))
         new = 0 if last is None else len(last[0])
-        last = key[-2:], doc[-2:], at[-2:]
-        # A document has at most two suffixes of one hash, so the other document is one or two rows before.
-        for step in (1, 2):
-            same = np.arange(max(new, step), len(key))
-            same = same[(key[same] == key[same - step]) & (doc[same] != doc[same - step]) & ((step == 1) | (doc[same] == doc[same - 1]))]
-            if len(same):
-                yield rows(key[same], doc[same], at[same], doc[same - step], at[same - step], 0)
+        if new:
+            key, doc, at = (np.concatenate([x, c]) for x, c in zip(last, (key, doc, at)))
+        starts = np.concatenate([[0], 1 + np.flatnonzero((key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))])
+        row = np.arange(new, len(key))
+        before = starts[np.searchsorted(starts, row, "right") - 1] - 1
+        first = row[before < 0]
+        if len(first):
+            yield rows(key[first], doc[first], at[first], doc[first], at[first], 1)
+        same = (before >= 0) & (key[before] == key[row])
+        row, before = row[same], before[same]
+        if len(row):
+            yield rows(key[row], doc[row], at[row], doc[before], at[before], 0)
+        # The last row, and the one before its document, are all that later rows need.
+        kept = [starts[-1] - 1, -1] if starts[-1] else [-1]
+        last = key[kept], doc[kept], at[kept]
     if last is not None:
         key, doc, at = (c[-1:] for c in last)
         yield rows(key, doc, at, doc, at, 2)
 
 
+def matches_of(x: np.ndarray, y: np.ndarray, anchors: np.ndarray, shifts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Start, end and shift of matches that together hold the passages at all anchors, from the last one on."""
+    order = np.argsort(anchors, kind="stable")
+    anchors, shifts = anchors[order], shifts[order]
+    i = len(anchors) - 1
+    while i >= 0:
+        at, shift = int(anchors[i]), int(shifts[i])
+        low, high = max(0, shift), min(len(x), len(y) + shift)
+        # Words that differ along this alignment end a match.
+        ends = np.concatenate([[low - 1], low + np.flatnonzero(x[low:high] != y[low - shift : high - shift]), [high]])
+        k = int(np.searchsorted(ends, at, "right"))
+        if 0 < k < len(ends) and ends[k] - at >= LEAST_WORDS and ends[k - 1] < at:
+            start = int(ends[k - 1]) + 1
+            yield start, int(ends[k]), shift
+            i = int(np.searchsorted(anchors, start)) - 1  # passages from there on lie within this match
+        else:
+            i -= 1
+
+
 def _extend():
     def extend(batch: pa.RecordBatch):
-        doc, other, start, end, other_start = [], [], [], [], []
-        for own_id, other_id, anchors, shifts, left, right in zip(*(batch.column(i).to_pylist() for i in range(6))):
-            x, y = np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4")
-            anchors, shifts = np.array(anchors), np.array(shifts)
-            for shift in np.unique(shifts).tolist():
-                low, high = max(0, shift), min(len(x), len(y) + shift)
-                # Words that differ along this alignment end a match.
-                ends = np.concatenate([[low - 1], low + np.flatnonzero(x[low:high] != y[low - shift : high - shift]), [high]])
-                found = np.unique(np.searchsorted(ends, anchors[shifts == shift], "right"))
-                for i in found[(found > 0) & (found < len(ends))].tolist():
-                    if ends[i] - ends[i - 1] - 1 >= LEAST_WORDS:
-                        doc.append(own_id)
-                        other.append(other_id)
-                        start.append(int(ends[i - 1]) + 1)
-                        end.append(int(ends[i]))
-                        other_start.append(start[-1] - shift)
-        if doc:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (doc, start, end, other, other_start)], ["doc", "start", "end", "copy_of", "copy_start"])
+        found = []
+        for doc, other, anchors, shifts, left, right in zip(*(c.to_pylist() for c in batch.columns)):
+            for start, end, shift in matches_of(np.frombuffer(left, "<u4"), np.frombuffer(right, "<u4"), np.array(anchors), np.array(shifts)):
+                found.append((doc, start, end, other, start - shift))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc", "start", "end", "copy_of", "copy_start"])
 
     return extend
 
@@ -139,18 +166,18 @@ def find_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
     repeats inside a document are left alone.
     """
     documents = df.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    order = ["key", "doc", "at"]
     kept = map_batches(documents, _suffixes, "key long, doc long, at long")
     shared = materialize(kept.repartition("key").sortWithinPartitions("key").mapInArrow(repeated_keys, "key long, doc long, at long"))
-    # A range partitioning also splits a prefix that very many documents share.
-    ordered = shared.repartitionByRange(*order).sortWithinPartitions(*order)
+    words = of_chosen(documents, shared.select("doc"), lambda text: (word_hashes(text) >> np.uint64(32)).astype("<u4").tobytes())
+    places = shared.groupBy("doc").agg(F.collect_set("at").alias("places"))
+    passages = map_batches(places.join(words, "doc").select("doc", "places", "payload"), _passages, "key long, doc long, at long")
+    # A range partitioning also splits a passage that very many documents share.
+    ordered = passages.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc", "at")
     compared = materialize(ordered.mapInArrow(_neighbours, PAIR))
     pairs = compared.where("edge = 0").select("doc", "at", "other", "other_at")
     first, last = compared.where("edge = 1").alias("f"), compared.where("edge = 2").alias("l")
     across = first.join(last, F.expr("f.part = l.part + 1 and f.key = l.key and f.doc != l.doc")).select("f.doc", "f.at", F.col("l.doc").alias("other"), F.col("l.at").alias("other_at"))
-    matches = materialize(pairs.union(across).groupBy("doc", "other").agg(F.collect_list("at").alias("anchors"), F.collect_list(F.col("at") - F.col("other_at")).alias("shifts")))
-
-    words = of_chosen(documents, matches.select(F.explode(F.array("doc", "other")).alias("doc")), lambda text: (word_hashes(text) >> np.uint64(32)).astype("<u4").tobytes())
+    matches = pairs.union(across).groupBy("doc", "other").agg(F.collect_list("at").alias("anchors"), F.collect_list(F.col("at") - F.col("other_at")).alias("shifts"))
     sides = matches.join(words.withColumnRenamed("payload", "left"), "doc").join(words.select(F.col("doc").alias("other"), F.col("payload").alias("right")), "other")
     found = map_batches(sides.select("doc", "other", "anchors", "shifts", "left", "right"), _extend, "doc long, start long, end long, copy_of long, copy_start long").distinct()
     return found.withColumnRenamed("doc", id_column)

@@ -75,6 +75,32 @@ def test_repeated_passages(spark, texts):
         assert cut[i] == (" ".join([*t.split()[:90], *t.split()[150:]]) if 3 <= i < 14 else t)
 
 
+def test_every_shared_passage_is_found(spark):
+    """Copies within a document, runs of one word, and neighbours that share less than another document."""
+    p, a, b = words(60, 1), words(20, 2), words(20, 3)
+    core = words(40, 4)
+    chosen = [
+        [*words(80, 5), *p, *words(30, 6)],
+        [*p, *words(33, 7), *p, *words(21, 8), *p, *words(40, 9), *p, *p],
+        ["same"] * 70,
+        [*words(9, 10), *["same"] * 400, *words(9, 11)],
+        [*a[-5:], *core, *b[:5], *words(30, 12)],
+        [*words(9, 13), *core, *b[:9], *words(30, 14)],
+        [*a[-9:], *core, *words(30, 15)],
+        [*words(30, 16), *a, *core, *b, *words(30, 17)],
+        [*words(70, 18), *a, *core, *b],
+    ]
+    first, expected = {}, {}
+    for i, text in enumerate(chosen):
+        starts = range(len(text) - 49)
+        expected[i] = {w for k in starts if first.setdefault(tuple(text[k : k + 50]), i) < i for w in range(k, k + 50)}
+    found = {i: set() for i in expected}
+    for r in repeated_passages.find_repeats(documents(spark, [" ".join(t) for t in chosen])).collect():
+        assert r.copy_of < r.doc_id and chosen[r.doc_id][r.start : r.end] == chosen[r.copy_of][r.copy_start : r.copy_start + r.end - r.start]
+        found[r.doc_id].update(range(r.start, r.end))
+    assert found == expected and len(expected[1]) == 300 and len(expected[7]) == 50
+
+
 def test_nearest_vectors(spark):
     r = np.random.default_rng(3)
     vectors = np.floor(r.normal(0, 60, (400, 8)))
