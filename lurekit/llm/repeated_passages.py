@@ -22,7 +22,7 @@ from lurekit.llm.batches import map_batches, texts
 from lurekit.llm.matching import of_chosen, repeated_keys
 from lurekit.llm.shingle_join import mix, word_hashes
 from lurekit.operators.reuse import materialize
-from lurekit.plans.tables import read_table
+from lurekit.plans.tables import read_table, work_dir
 
 LEAST_WORDS = 50
 #: Words that order a suffix, and suffixes of which one is kept: together no longer than a passage.
@@ -115,7 +115,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = (before >= 0) & (key[before] == key[row])
         row, before = row[same], before[same]
         if len(row):
-            yield rows(key[row], doc[row], at[row], doc[before], at[before], 0)
+            yield rows(np.zeros(len(row), "i8"), doc[row], at[row], doc[before], at[before], 0)
         # The last row, and the one before its document, are all that later rows need.
         kept = [starts[-1] - 1, -1] if starts[-1] else [-1]
         last = key[kept], doc[kept], at[kept]
@@ -173,7 +173,10 @@ def find_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "t
     passages = map_batches(places.join(words, "doc").select("doc", "places", "payload"), _passages, "key long, doc long, at long")
     # A range partitioning also splits a passage that very many documents share.
     ordered = passages.repartitionByRange("key", "doc").sortWithinPartitions("key", "doc", "at")
-    compared = materialize(ordered.mapInArrow(_neighbours, PAIR))
+    # There is a row for every repeated word: Parquet takes a fraction of a checkpoint's space.
+    path = work_dir(df.sparkSession, "repeated-passages")
+    ordered.mapInArrow(_neighbours, PAIR).write.parquet(path)
+    compared = df.sparkSession.read.schema(PAIR).parquet(path)
     pairs = compared.where("edge = 0").select("doc", "at", "other", "other_at")
     first, last = compared.where("edge = 1").alias("f"), compared.where("edge = 2").alias("l")
     across = first.join(last, F.expr("f.part = l.part + 1 and f.key = l.key and f.doc != l.doc")).select("f.doc", "f.at", F.col("l.doc").alias("other"), F.col("l.at").alias("other_at"))
