@@ -9,16 +9,18 @@ calibrates the probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lurekit.llm.batches import held_out, map_batches, texts
-from lurekit.plans.tables import read_table
+from lurekit.plans.tables import read_table, ship_package
 
 HASH_BITS = 16
-#: Texts the model is fitted on at most, drawn by a hash of their id.
+#: Texts the model is fitted on at most, drawn in turn from every language by a hash of their id.
 TRAINING_ROWS = 4000
 #: Characters hashed at a time, so that memory does not follow the longest text.
 SLICE = 1 << 18
@@ -59,16 +61,12 @@ class LanguageModel:
         return self.languages[int(p.argmax())], float(p.max())
 
 
-def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.002, l2: float = 0.01) -> LanguageModel:
-    """Fit on (n-gram numbers, shares of the text); every fifth text calibrates the temperature."""
+def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], idf: np.ndarray, epochs: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.002, l2: float = 0.01) -> LanguageModel:
+    """Fit on (n-gram numbers, shares of the text); every fifth text of a language calibrates the temperature."""
     languages = sorted(set(labels))
     if len(languages) < 2:
         return LanguageModel(languages, np.zeros((1 << HASH_BITS, len(languages)), "f4"), np.zeros(len(languages)), 1.0)
     target = np.array([languages.index(x) for x in labels])
-    seen = np.zeros(1 << HASH_BITS)
-    for ids, _ in rows:
-        seen[ids] += 1
-    idf = np.log((1 + len(rows)) / (1 + seen)) + 1
     scale = 20.0
     lead, squares = np.zeros((1 << HASH_BITS, len(languages))), np.zeros((1 << HASH_BITS, len(languages)))
 
@@ -76,7 +74,10 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
         z = lead[ids]
         return np.where(np.abs(z) <= l1, 0.0, -(z - np.sign(z) * l1) / ((beta + np.sqrt(squares[ids])) / alpha + l2))
 
-    fitted = np.arange(len(rows)) % 5 != 4 if len(rows) >= 50 else np.ones(len(rows), bool)
+    fitted = np.ones(len(rows), bool)
+    if len(rows) >= 50:
+        for i in range(len(languages)):
+            fitted[np.flatnonzero(target == i)[4::5]] = False
     order = np.random.default_rng(5)
     for _ in range(epochs):
         for i in order.permutation(np.flatnonzero(fitted)):
@@ -95,10 +96,40 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[str], epochs:
     return LanguageModel(languages, table, np.zeros(len(languages)), float(min(losses, key=losses.get)))
 
 
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of texts that hold each n-gram; -1 stands for all texts."""
+    seen, n = np.zeros(1 << HASH_BITS, "i8"), 0
+    for batch in batches:
+        for text in texts(batch.column(0)):
+            held = np.zeros(1 << HASH_BITS, bool)
+            for grams in ngrams(text):
+                held[grams] = True
+            seen += held
+            n += 1
+    found = np.flatnonzero(seen)
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1).astype("i4")), pa.array(np.append(seen[found], n))], ["gram", "n"])
+
+
+def inverse_frequencies(df: DataFrame, text_column: str) -> np.ndarray:
+    """Inverse document frequency of every n-gram number over all texts."""
+    ship_package(df.sparkSession)
+    counts = df.select(text_column).mapInArrow(_text_counts, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()  # at most one row per n-gram number
+    seen = np.zeros((1 << HASH_BITS) + 1)
+    for r in counts:
+        seen[r.gram] = r.n
+    return np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
+
+
 def fit_language(df: DataFrame, id_column: str, text_column: str, language_column: str, limit: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on at most ``limit`` texts with a known language outside the held-out quarter."""
+    """Fit on at most ``limit`` texts with a known language outside the held-out quarter.
+
+    Every language gives equally many texts, or all it has.  Document
+    frequencies are those of all such texts.
+    """
     known = df.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}") & ~held_out(F.col(id_column)))
-    chosen = known.select(F.col(id_column).alias("row_id")).orderBy(F.xxhash64("row_id"), "row_id").limit(limit).distinct()
+    ids = known.select(F.col(id_column).alias("row_id"), F.col(language_column).alias("language"), F.xxhash64(id_column).alias("draw"))
+    ranked = ids.withColumn("turn", F.row_number().over(Window.partitionBy("language").orderBy("draw", "row_id"))).where(F.col("turn") <= limit)
+    chosen = ranked.orderBy("turn", "draw", "row_id").limit(limit).select("row_id").distinct()
     picked = known.select(F.col(id_column).alias("row_id"), F.col(language_column).alias("language"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "row_id")
 
     def make():
@@ -115,7 +146,7 @@ def fit_language(df: DataFrame, id_column: str, text_column: str, language_colum
 
     rows = map_batches(picked.select("language", "text"), make, "language string, ids binary, shares binary").collect()  # bounded by ``limit``
     rows.sort(key=lambda r: (bytes(r.ids), bytes(r.shares), r.language))
-    return train([(np.frombuffer(r.ids, "<i4"), np.frombuffer(r.shares, "<f4")) for r in rows], [r.language for r in rows])
+    return train([(np.frombuffer(r.ids, "<i4"), np.frombuffer(r.shares, "<f4")) for r in rows], [r.language for r in rows], inverse_frequencies(known, text_column))
 
 
 def identify_language(df: DataFrame, model: LanguageModel, id_column: str, text_column: str) -> DataFrame:

@@ -97,6 +97,17 @@ def test_models_on_held_out_rows(spark, sf001):
     assert (languages.lang_pred == languages.lang).mean() > 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages, one of them with few texts."""
+    rows = [(i, *(("ab ba abba " * 9, "x") if i % 2 else ("cd dc cddc " * 9, "y"))) for i in range(3000)] + [(i, "éü üé éüüé " * 9, "z") for i in range(3000, 3006)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    model = language.fit_language(known, "doc_id", "text", "lang", 60)
+    assert model.languages == ["x", "y", "z"] and [model.predict(t)[0] for t in ("abba ab", "cddc cd", "éüüé éü")] == ["x", "y", "z"]
+    idf = language.inverse_frequencies(known, "text")
+    rare = next(language.ngrams("é"))[0]
+    assert np.isclose(idf[rare], np.log(3007 / 7) + 1)
+
+
 def test_models_without_labels_or_letters(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = quality_model.fit_quality(documents, none, "doc_id", "text", "quality", [])
