@@ -16,8 +16,10 @@ from lurekit.plans.tables import read_table, work_dir
 
 
 def accept_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model, learned from the labelled ones, accepts."""
+    """Documents that the quality model, learned from the labelled ones, accepts; all if none is labelled."""
     model = quality_model.fit_quality(docs, read_table(spark, sf_dir, "labels"), "doc_id", "text", "quality", ["n_chars"])
+    if not model.learned:
+        return docs
     return quality_model.score_quality(docs, model, "text", ["n_chars"]).where(F.col("quality_score") >= quality_model.ACCEPTED).drop("quality_score")
 
 

@@ -73,6 +73,7 @@ class FactorisationMachine:
 
     def __init__(self, size: int, rank: int = 4, seed: int = 7):
         self.bias, self.weights = 0.0, np.zeros(size, "f4")
+        self.learned = False  # whether any row was there to fit on
         self.vectors = np.random.default_rng(seed).normal(0, 0.01, (size, rank)).astype("f4")
 
     def margin(self, ids: np.ndarray, values: np.ndarray) -> float:
@@ -84,6 +85,7 @@ class FactorisationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.margin(ids, values), -30, 30))))
 
     def fit(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 6, rate: float = 0.1, decay: float = 1e-5) -> None:
+        self.learned = len(rows) > 0
         share = (labels.sum() + 1) / (len(labels) + 2)
         self.bias = float(np.log(share / (1 - share)))
         seen_w, seen_v = np.full(len(self.weights), 1e-2, "f4"), np.full(self.vectors.shape, 1e-2, "f4")
