@@ -30,15 +30,32 @@ def accept_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return quality_rules.judge(measured, odds).where("kept").select(*docs.columns)
 
 
+def ids_of_several_texts(docs: DataFrame) -> DataFrame:
+    """Ids that rows with different texts share, so that they name no single document."""
+    text = F.xxhash64("text")
+    return materialize(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low != high").select("doc_id"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates; repeated rows of it are one."""
-    first = materialize(shingle_join.link_documents(docs).where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of every group of near duplicates; repeated rows of it are one.
+
+    Rows without an id, and all texts of an id that has several, are kept.
+    """
+    named = docs.where("doc_id is not null")
+    first = shingle_join.link_documents(named).where("doc_id = component_id").select("doc_id")
+    kept = materialize(first.union(ids_of_several_texts(docs)).distinct())
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the long passages that an earlier document also has."""
-    shorter = repeated_passages.cut_repeats(docs, repeated_passages.find_repeats(docs))
+    """All documents, without the long passages that an earlier document also has.
+
+    Texts without an id of their own stay whole.
+    """
+    several, named = ids_of_several_texts(docs), docs.where("doc_id is not null")
+    if not several.isEmpty():
+        named = named.join(several, "doc_id", "left_anti")
+    shorter = repeated_passages.cut_repeats(docs, repeated_passages.find_repeats(named))
     return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

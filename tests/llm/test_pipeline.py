@@ -22,3 +22,13 @@ def docs(spark):
 def test_all_documents_stay_without_labels(spark, docs, scratch):
     spark.createDataFrame([(1, None), (99, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.accept_by_model(spark, docs, scratch).count() == docs.count()
+
+
+def test_rows_without_an_own_id_stay(spark, docs, scratch):
+    rows = sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    expected = sorted({r for r in rows if r[0] != 2})
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == expected
+    cut = corpus_pipeline.cut_shared_passages(spark, kept, scratch)
+    assert sorted((r.doc_id or 0, r.text) for r in cut.collect()) == sorted((i, words(90, 4) if i == 4 else t) for i, t in expected)
+    assert corpus_pipeline.pack_sequences(spark, cut, scratch).count() == len(expected)
