@@ -40,8 +40,9 @@ def repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def distinct_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, doc) of keys with several documents, one key for each set of documents.
+    """Rows (key, doc) of keys with several documents, one key for each set of documents and region.
 
+    The first 16 bits of a key name its region.
     Expects rows sorted by both.  Copies share most of their keys, so naming
     their group once a task spares nearly all rows.  A group longer than
     ``LONG_GROUP`` is passed on as it is read instead of being gathered.
@@ -56,7 +57,7 @@ def distinct_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         sizes = np.diff(np.append(starts, len(key)))
         spread = (doc.view("u8") ^ (doc.view("u8") >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
         spread = (spread ^ (spread >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
-        marks = np.add.reduceat(spread ^ (spread >> np.uint64(32)), starts)
+        marks = np.add.reduceat(spread ^ (spread >> np.uint64(32)), starts) ^ (key[starts].view("u8") >> np.uint64(48)) * np.uint64(0x9E3779B97F4A7C15)
         several = np.flatnonzero(sizes > 1)
         _, first = np.unique(marks[several], return_index=True)
         chosen = [i for i in several[first].tolist() if int(marks[i]) not in seen]

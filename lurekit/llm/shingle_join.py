@@ -6,6 +6,8 @@ similar size also cut their sets into the same number of blocks and XOR the
 shingles of each.  Linked sets differ in so few shingles that, by the
 pigeonhole principle, some blocks stay equal: those are joined, pairs whose
 sketches are too far apart are dropped, and the rest is verified exactly.
+Large sets are first cut into regions of the hashes, each with its own sketch:
+linked sets are as similar in at least one region as they are on the whole.
 
 Pairs are never listed within a group of copies: equal sets are one
 representative, each representative is first tried against the document it
@@ -14,7 +16,7 @@ shares most blocks with, and only pairs still in different components follow.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,16 @@ from lurekit.llm.batches import map_batches, texts
 from lurekit.llm.components import connected_components
 from lurekit.llm.matching import distinct_groups, of_chosen
 from lurekit.operators.reuse import materialize
-from lurekit.plans.tables import read_table
+from lurekit.plans.tables import read_table, work_dir
 
 WORDS = 5
 SKETCH_WORDS = 16  # of 64 bits
 #: Sets up to this size use each shingle as a block.
 SMALL_SET = 32
+#: Binary logarithm of the blocks in a region, so that it has about half as many shingles as its sketch has bits.
+REGION_BLOCKS = 8
+#: The first bits of a key name the region.
+KEY_BITS = 48
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -98,26 +104,43 @@ def level(size: int) -> int:
     return 64 if size <= SMALL_SET else (size - 1).bit_length() - 1
 
 
+def regions(found: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Level, number and shingles of every region, for the set's own size and for sets a third larger.
+
+    Of linked sets, at least one region reaches the similarity as well: else
+    the differences of all regions would add up to too many.
+    """
+    for bits in sorted({level(len(found)), level(4 * len(found) // 3)}):
+        count = 1 << max(0, bits - REGION_BLOCKS) if bits < 64 else 1
+        ends = np.searchsorted(found, np.arange(1, count, dtype="u8") << np.uint64(64 - count.bit_length() + 1)) if count > 1 else []
+        for number, part in enumerate(np.split(found, ends)):
+            if len(part):
+                yield bits, count + number, part
+
+
 def block_keys(found: np.ndarray) -> np.ndarray:
-    """Keys of which any two linked sets share at least one.
+    """Keys of which any two linked sets share at least one, in a region that is linked as well.
 
-    A set is cut as its own size asks and as sets a third larger do.  At most
-    a third of ``n`` shingles differ between linked sets, so of equal blocks in
-    any common order the first ``n // 3 + 1`` of each set must meet.
+    At most a third of ``n`` shingles differ between linked sets, so of equal
+    blocks in any common order the first ``n // 3 + 1`` of each set must meet.
     """
-    n, keys = len(found), []
-    for bits in {level(n), level(4 * n // 3)}:
+    keys = []
+    for bits, region, part in regions(found):
         if bits == 64:
-            blocks = found
+            blocks = part
         else:
-            number = found >> np.uint64(64 - bits)
+            number = part >> np.uint64(64 - bits)
             starts = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
-            blocks = np.bitwise_xor.reduceat(mix(found), starts) ^ mix(number[starts])
-        blocks, kept = mix(blocks + np.uint64(bits)), n // 3 + 1
-        keys.append(np.partition(blocks, kept - 1)[:kept] if kept < len(blocks) else blocks)
+            blocks = np.bitwise_xor.reduceat(mix(part), starts) ^ mix(number[starts])
+        blocks, kept = mix(blocks + np.uint64(bits)) >> np.uint64(64 - KEY_BITS), len(part) // 3 + 1
+        blocks = np.partition(blocks, kept - 1)[:kept] if kept < len(blocks) else blocks
+        keys.append(blocks | np.uint64((region << KEY_BITS) % (1 << 64)))
     return np.concatenate(keys)
 
 
+SKETCHES = pa.list_(pa.struct([("region", pa.int64()), ("size", pa.int64()), ("bits", pa.list_(pa.int64()))]))
+
+
 def _describe():
     seen: set[bytes] = set()
 
@@ -131,20 +154,21 @@ def _describe():
         sets = [shingles(t) for t in texts(batch.column(1))]
         prints = [[int(x.sum(dtype="u8")), int(np.bitwise_xor.reduce(mix(x)))] if len(x) else [0, 0] for x in sets]
         low, high = (pa.array(np.array([p[i] for p in prints], "u8").view("i8")) for i in (0, 1))
-        rows = pa.array([sketch(x) for x in sets], pa.list_(pa.int64()))
+        sketches = [{region: {"region": region % (1 << 64 - KEY_BITS), "size": len(part), "bits": sketch(part)} for _, region, part in regions(x)} for x in sets]
+        rows = pa.array([list(x.values()) for x in sketches], SKETCHES)
         # Of equal sets in one task, the keys of the first are enough.
         keys = [block_keys(x) if new(x) else x[:0] for x in sets]
         ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int64())
         keys = pa.LargeListArray.from_arrays(ends, pa.array(np.concatenate(keys).view("i8"))).cast(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in sets], pa.int64()), low, high, rows, keys], ["doc", "n", "low", "high", "sketch", "keys"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in sets], pa.int64()), low, high, rows, keys], ["doc", "n", "low", "high", "sketches", "keys"])
 
     return describe
 
 
 def _close(a: str, b: str):
-    """Sizes and sketches of two sides allow the similarity."""
-    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    """Sizes and sketches of a region of two sides allow the similarity."""
+    apart = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    small, large = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
     return (4 * small >= 3 * large) & (7 * apart <= small + large)
 
 
@@ -195,36 +219,41 @@ def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
     Two rows link when their sets of five-word shingles have a Jaccard
     similarity of 0.75 or more.  ``component_id`` is the smallest id reachable
-    by links.  A null or empty text has no shingles and links with nothing;
-    repeated rows are copies like any other; ids must be integers.
+    by links.  A null or empty text has no shingles and links with nothing, nor
+    does a row without an id, whose component is null; repeated rows are copies
+    like any other; ids must be integers.
     """
     documents = df.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    described = materialize(map_batches(documents, _describe, "doc long, n long, low long, high long, sketch array<long>, keys array<long>"))
-    filled = described.where("n > 0")
+    # Parquet takes less space than a checkpoint, and later steps read only the columns they need.
+    path, columns = work_dir(df.sparkSession, "described-texts"), "doc long, n long, low long, high long, sketches array<struct<region:long,size:long,bits:array<long>>>, keys array<long>"
+    map_batches(documents, _describe, columns).write.parquet(path)
+    described = df.sparkSession.read.schema(columns).parquet(path)
+    filled = described.where("n > 0 and doc is not null")
     copies = filled.groupBy("n", "low", "high").agg(F.min("doc").alias("head"))
-    heads = materialize(filled.join(copies, ["n", "low", "high"]).select("doc", "head", "n", "sketch").dropDuplicates(["doc", "head"]))
-    facts = heads.where("doc = head").select(F.col("head").alias("doc"), "n", "sketch")
+    heads = materialize(filled.select("doc", "n", "low", "high").join(copies, ["n", "low", "high"]).select("doc", "head").distinct())
+    facts = described.join(heads.where("doc = head").select("doc"), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", F.inline("sketches"))
 
-    keys = described.select(F.explode("keys").alias("key"), "doc")
+    keys = filled.select(F.explode("keys").alias("key"), "doc")
     repeated = keys.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(distinct_groups, "key long, doc long")
-    blocks = repeated.join(heads.select("doc", "head"), "doc").select("key", F.col("head").alias("doc")).distinct()
+    blocks = repeated.join(heads, "doc").select("key", F.col("head").alias("doc")).distinct()
     sizes = F.count("*")
-    blocks = materialize(blocks.join(blocks.groupBy("key").agg(sizes.alias("g"), F.min("doc").alias("first")).where("g > 1"), "key").select("key", "doc", "first"))
-
-    # First try: each document against the first document that it shares most blocks with.
-    shared = blocks.where("doc != first").groupBy("doc", "first").count()
-    tried = shared.groupBy("doc").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
-    sides = tried.alias("t").join(facts.alias("x"), F.col("t.doc") == F.col("x.doc")).join(facts.alias("y"), F.col("t.first") == F.col("y.doc"))
-    tried = materialize(sides.where(_close("x", "y")).select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")))
+    blocks = blocks.join(blocks.groupBy("key").agg(sizes.alias("g"), F.min("doc").alias("first")).where("g > 1"), "key")
+    blocks = materialize(blocks.select("key", F.shiftrightunsigned("key", KEY_BITS).alias("region"), "doc", "first"))
+
+    # First try: each document against the first document that it shares most blocks of a region with.
+    shared = blocks.where("doc != first").groupBy("doc", "first", "region").count()
+    tried = shared.groupBy("doc").agg(F.max_by(F.struct("first", "region"), F.struct("count", -F.col("first"), "region")).alias("best")).select("doc", "best.*")
+    sides = tried.alias("t").join(facts.alias("x"), F.expr("t.doc = x.doc and t.region = x.region")).join(facts.alias("y"), F.expr("t.first = y.doc and t.region = y.region"))
+    tried = materialize(sides.where(_close("x", "y")).select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct())
     links = verify(tried, documents)
     groups = connected_components(links)
 
     # Then every pair that shares a block and is not connected yet; within a block, the
     # largest component is only compared with the others, never with itself.
-    placed = blocks.select("key", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    placed = materialize(placed.join(facts, "doc"))
+    placed = blocks.select("key", "region", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    placed = materialize(placed)
     counted = placed.groupBy("key", "component").count().groupBy("key").agg(sizes.alias("parts"), F.max_by("component", F.struct("count", "component")).alias("main")).where("parts > 1").drop("parts")
-    open_blocks = placed.join(counted, "key")
+    open_blocks = materialize(placed.join(counted, "key").join(facts, ["doc", "region"]))
     x, y = open_blocks.where("component != main").alias("x"), open_blocks.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & once & _close("x", "y"))

@@ -49,7 +49,7 @@ def test_linked_documents(spark, texts):
 
 
 def test_linked_sets_share_a_key():
-    for n in (1, 2, 3, 7, 20, 33, 64, 65, 100, 500):
+    for n in (1, 2, 3, 7, 20, 33, 64, 65, 100, 500, 1300, 9000):
         for seed in range(20):
             r = np.random.default_rng(seed)
             a = np.unique(r.integers(0, 2**64, n, "u8"))
@@ -61,6 +61,20 @@ def test_linked_sets_share_a_key():
                 assert shingle_join.may_link(shingle_join.long_sketch(a), shingle_join.long_sketch(b))
 
 
+def test_long_texts_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    """Only the edited copy of the first text reaches the comparison of whole texts."""
+    passage, pairs = words(60, 1), []
+    chosen = [" ".join([*words(3000, 50 + k), *passage]) for k in range(8)]
+    edited = chosen[0].split()
+    edited[1000:1100] = words(100, 9)
+    verify = shingle_join.verify
+    monkeypatch.setattr(shingle_join, "verify", lambda found, documents: pairs.extend(map(tuple, found.collect())) or verify(found, documents))
+    rows = [(i, t, i) for i, t in enumerate([*chosen, " ".join(edited)])] + [(None, chosen[1], 0)]
+    found = shingle_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string, doc long")).collect()
+    assert pairs == [(0, 8)]
+    assert {(r.doc_id, r.component_id) for r in found} == {(None, None), (8, 0), *((i, i) for i in range(8))}
+
+
 def test_repeated_passages(spark, texts):
     chosen = [None, "", *texts[-18:]]
     df = documents(spark, chosen)
