@@ -31,11 +31,11 @@ from lurekit.operators.reuse import materialize
 from lurekit.plans.tables import read_table, work_dir
 
 WORDS = 5
-SKETCH_WORDS = 16  # of 64 bits
+SKETCH_WORDS = 8  # of 64 bits
 #: Sets up to this size use each shingle as a block.
 SMALL_SET = 32
 #: Binary logarithm of the blocks in a region, so that it has about half as many shingles as its sketch has bits.
-REGION_BLOCKS = 8
+REGION_BLOCKS = 7
 #: The first bits of a key name the region.
 KEY_BITS = 48
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -142,6 +142,18 @@ SKETCHES = pa.list_(pa.struct([("region", pa.int64()), ("size", pa.int64()), ("b
 
 
 def _describe():
+    def describe(batch: pa.RecordBatch):
+        sets = [shingles(t) for t in texts(batch.column(1))]
+        prints = [[int(x.sum(dtype="u8")), int(np.bitwise_xor.reduce(mix(x)))] if len(x) else [0, 0] for x in sets]
+        low, high = (pa.array(np.array([p[i] for p in prints], "u8").view("i8")) for i in (0, 1))
+        sketches = [{region: {"region": region % (1 << 64 - KEY_BITS), "size": len(part), "bits": sketch(part)} for _, region, part in regions(x)} for x in sets]
+        rows = pa.array([list(x.values()) for x in sketches], SKETCHES)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in sets], pa.int64()), low, high, rows], ["doc", "n", "low", "high", "sketches"])
+
+    return describe
+
+
+def _keys():
     seen: set[bytes] = set()
 
     def new(own: np.ndarray) -> bool:
@@ -150,19 +162,12 @@ def _describe():
             seen.clear()
         return len(own) > 0 and mark not in seen and not seen.add(mark)
 
-    def describe(batch: pa.RecordBatch):
-        sets = [shingles(t) for t in texts(batch.column(1))]
-        prints = [[int(x.sum(dtype="u8")), int(np.bitwise_xor.reduce(mix(x)))] if len(x) else [0, 0] for x in sets]
-        low, high = (pa.array(np.array([p[i] for p in prints], "u8").view("i8")) for i in (0, 1))
-        sketches = [{region: {"region": region % (1 << 64 - KEY_BITS), "size": len(part), "bits": sketch(part)} for _, region, part in regions(x)} for x in sets]
-        rows = pa.array([list(x.values()) for x in sketches], SKETCHES)
+    def find(batch: pa.RecordBatch):
         # Of equal sets in one task, the keys of the first are enough.
-        keys = [block_keys(x) if new(x) else x[:0] for x in sets]
-        ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int64())
-        keys = pa.LargeListArray.from_arrays(ends, pa.array(np.concatenate(keys).view("i8"))).cast(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) for x in sets], pa.int64()), low, high, rows, keys], ["doc", "n", "low", "high", "sketches", "keys"])
+        keys = [block_keys(x) if new(x) else x[:0] for x in (shingles(t) for t in texts(batch.column(1)))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view("i8")), pa.array(np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys]))], ["key", "doc"])
 
-    return describe
+    return find
 
 
 def _close(a: str, b: str):
@@ -214,6 +219,13 @@ def verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return _compared(_compared(materialize(pairs), documents, long_sketch, may_link), documents, np.ndarray.tobytes, linked)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The table, written once as Parquet: smaller than a checkpoint, and later steps read only the columns they need."""
+    path = work_dir(df.sparkSession, "near-duplicates")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -224,16 +236,14 @@ def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
     like any other; ids must be integers.
     """
     documents = df.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    # Parquet takes less space than a checkpoint, and later steps read only the columns they need.
-    path, columns = work_dir(df.sparkSession, "described-texts"), "doc long, n long, low long, high long, sketches array<struct<region:long,size:long,bits:array<long>>>, keys array<long>"
-    map_batches(documents, _describe, columns).write.parquet(path)
-    described = df.sparkSession.read.schema(columns).parquet(path)
+    described = _stored(map_batches(documents, _describe, "doc long, n long, low long, high long, sketches array<struct<region:long,size:long,bits:array<long>>>"))
     filled = described.where("n > 0 and doc is not null")
     copies = filled.groupBy("n", "low", "high").agg(F.min("doc").alias("head"))
     heads = materialize(filled.select("doc", "n", "low", "high").join(copies, ["n", "low", "high"]).select("doc", "head").distinct())
-    facts = described.join(heads.where("doc = head").select("doc"), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", F.inline("sketches"))
+    facts = _stored(described.join(heads.where("doc = head").select("doc"), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", F.inline("sketches")))
 
-    keys = filled.select(F.explode("keys").alias("key"), "doc")
+    # Keys go straight into the shuffle: there is one for about every second shingle.
+    keys = map_batches(documents.where("doc is not null"), _keys, "key long, doc long")
     repeated = keys.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(distinct_groups, "key long, doc long")
     blocks = repeated.join(heads, "doc").select("key", F.col("head").alias("doc")).distinct()
     sizes = F.count("*")
@@ -253,9 +263,10 @@ def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
     placed = blocks.select("key", "region", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     placed = materialize(placed)
     counted = placed.groupBy("key", "component").count().groupBy("key").agg(sizes.alias("parts"), F.max_by("component", F.struct("count", "component")).alias("main")).where("parts > 1").drop("parts")
-    open_blocks = materialize(placed.join(counted, "key").join(facts, ["doc", "region"]))
-    x, y = open_blocks.where("component != main").alias("x"), open_blocks.alias("y")
-    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.doc") < F.col("y.doc"))
+    open_blocks = placed.join(counted, "key").withColumn("largest", F.col("component") == F.col("main")).join(facts, ["doc", "region"])
+    open_blocks = materialize(open_blocks.select("key", "doc", "component", "largest", F.col("size").cast("int").alias("size"), "bits"))
+    x, y = open_blocks.where("not largest").alias("x"), open_blocks.alias("y")
+    once = F.col("y.largest") | (F.col("x.doc") < F.col("y.doc"))
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & once & _close("x", "y"))
     rest = rest.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct().join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     groups = connected_components(links.union(verify(rest, documents)))
