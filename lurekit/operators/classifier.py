@@ -11,6 +11,7 @@ with Spark's own format, and applying it is one narrow stage.
 from __future__ import annotations
 
 import warnings
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -130,6 +131,26 @@ def cross_validate(mail: DataFrame, folds: int = FOLDS) -> DataFrame:
     return out
 
 
+def suspect_labels(mail: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Messages whose class the other messages contradict: ``msg_id``, ``label``, ``suggested_label``, ``probability``.
+
+    Every message is judged by a model fitted without its fold, from the words
+    of its body alone.  Blank bodies and classes other than 0 and 1 take no
+    part; copies of a message count once.
+    """
+    valid, _ = split_blank(mail.dropDuplicates(["msg_id"]), "body")
+    rows = materialize(labelled_rows(valid).withColumn("fold", fold_of("msg_id", folds)))
+    judged = []
+    for fold in range(folds):
+        others = rows.where(F.col("fold") != fold)
+        if others.isEmpty():
+            continue
+        judged.append(predictions(fit(others), rows.where(F.col("fold") == fold)).select("msg_id", "label", "probability"))
+    every = reduce(DataFrame.union, judged, rows.limit(0).select("msg_id", "label", F.lit(0.0).alias("probability")))
+    contrary = F.when(F.col("label") == 1, 1 - F.col("probability")).otherwise(F.col("probability"))
+    return every.select("msg_id", "label", (1 - F.col("label")).alias("suggested_label"), contrary.alias("probability")).where("probability > 0.5")
+
+
 def score_with_model(requests: DataFrame, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
     """(verdicts, rejects) of a request table under a fitted classifier."""
     valid, rejected = split_blank(requests)

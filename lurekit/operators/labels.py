@@ -8,10 +8,10 @@ scan; the rules run once per spelling instead of once per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lurekit.functions import label_rule, normalize_label
+from lurekit.functions import NEGATIVE_WORDS, POSITIVE_WORDS, label_rule, normalize_label
 from lurekit.operators.keys import row_order_key
 
 CLASS_NAMES = {0: "safe", 1: "phishing"}
@@ -116,3 +116,30 @@ def label_spellings_by_mailbox(mail: DataFrame) -> DataFrame:
     return _counts_by_raw(mail, "mailbox").select(
         "mailbox", F.col("category").alias("raw_label"), normalize_label("category").alias("label"), "n"
     )
+
+
+#: Words long enough to be misspelt, with their class; "ham" is also part of many other words.
+KNOWN_WORDS = {w: k for k, listed in ((1, POSITIVE_WORDS), (0, NEGATIVE_WORDS)) for w in listed if w.isalpha() and len(w) > 3}
+
+
+def label_suggestions(mail: DataFrame) -> DataFrame:
+    """A class for each raw label that became safe only because no rule matched.
+
+    A known word fits a label when one of the label's words differs from it in
+    at most a quarter of its letters.  The nearest fitting word decides; its
+    class is null when both classes are equally near.  Each distinct label is
+    compared once, with the few known words.
+    """
+    unmapped = unmapped_labels(mail)
+    said = F.filter(F.split(F.lower("raw_label"), "[^\\p{L}\\p{Nd}]+"), lambda w: w != "")
+    tokens = unmapped.select("raw_label", "n", F.array_distinct(said).alias("said"))
+
+    def fit(word: str, label: int) -> Column:
+        near = F.array_min(F.transform("said", lambda w: F.levenshtein(w, F.lit(word))))
+        return F.when(near <= len(word) // 4, F.struct(near.alias("distance"), F.lit(word).alias("known_word"), F.lit(label).cast("long").alias("label")))
+
+    fits = [fit(word, label) for word, label in KNOWN_WORDS.items()]
+    fitting = tokens.select("raw_label", "n", F.array_sort(F.array_compact(F.array(*fits))).alias("fits"))
+    best = F.try_element_at("fits", F.lit(1))
+    nearest = F.array_distinct(F.transform(F.filter("fits", lambda f: f["distance"] == best["distance"]), lambda f: f["label"]))
+    return fitting.select("raw_label", "n", best["known_word"].alias("known_word"), best["distance"].alias("distance"), F.when(F.size(nearest) == 1, nearest[0]).alias("suggested_label"))

@@ -243,6 +243,12 @@ def _labelled_rows(mail: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isin(0, 1) & F.col("body").isNotNull() & F.col("body").rlike(f"[^{WS}]"))
 
 
+def labelled_scores(mail: DataFrame, models: DataFrame) -> DataFrame:
+    """``model_id``, ``score``, ``n`` and ``n_phishing`` for every score that labelled mail gets."""
+    scored = _all_model_scores(_labelled_rows(mail), load_models(models), "body", ["label"]).select("s.model_id", F.col("s.z").alias("score"), "label")
+    return scored.groupBy("model_id", "score").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_phishing"))
+
+
 def evaluate_model_table(mail: DataFrame, models: DataFrame) -> DataFrame:
     """Per model: confusion counts, precision, recall and accuracy against analyst labels."""
     loaded = load_models(models)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lurekit.functions import clean_corpus_text as corpus_cleaner
-from lurekit.operators import labels, monitoring, prepare, terms
+from lurekit.operators import labels, lengths, monitoring, prepare, terms
 from lurekit.plans import jobs
-from lurekit.plans.tables import read_table
+from lurekit.plans.tables import read_table, work_dir
 
 
 def mail(spark: SparkSession, base: str, spread: bool = False) -> DataFrame:
@@ -209,3 +209,14 @@ def attachment_types_by_class(spark: SparkSession, base: str) -> DataFrame:
 
 def subject_markers_by_class(spark: SparkSession, base: str) -> DataFrame:
     return monitoring.subject_markers_by_class(mail(spark, base))
+
+
+def label_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    return labels.label_suggestions(mail(spark, base))
+
+
+def daily_length_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Length quantiles per day, month and over all, from the stored daily summaries."""
+    path = work_dir(spark, "daily-lengths")
+    lengths.summarize_days(cleaned_mail(spark, base)).write.parquet(path)
+    return lengths.length_profile(spark.read.parquet(path))

@@ -7,7 +7,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lurekit.operators import classifier
+from lurekit.operators import calibration, classifier, scoring
 from lurekit.plans.tables import read_table, work_dir
 
 
@@ -56,3 +56,16 @@ def score_with_fitted(spark: SparkSession, base: str, model_path: str | None = N
     """Verdicts on ``score_requests`` by the classifier saved at ``model_path``; without a path, one is fitted first."""
     path = model_path or fit_and_save(spark, base)[0]
     return score_saved(spark, read_table(spark, base, "score_requests", spread=True), path, work_dir(spark, "fitted-scores"))
+
+
+def calibrate_confidence(spark: SparkSession, base: str) -> DataFrame:
+    """How often each score of each saved model means phishing; the table is stored for scoring jobs."""
+    path = os.path.join(work_dir(spark, "calibration"), "confidence")
+    mail, models = read_table(spark, base, "mail_messages", spread=True), read_table(spark, base, "scoring_models")
+    calibration.calibrate(scoring.labelled_scores(mail, models)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def suspect_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Messages whose analyst label is probably wrong."""
+    return classifier.suspect_labels(read_table(spark, base, "mail_messages", spread=True))

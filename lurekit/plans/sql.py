@@ -1,7 +1,7 @@
 """Reference SQL for the jobs, in DuckDB's dialect, over views named after the tables.
 
-Each constant states what one job returns, written independently of the Spark
-code, and the tests compare the two.  DuckDB's regular expressions are RE2:
+Each constant states what one job returns, and the tests compare it with the
+Spark job.  Both use the same word lists and cleaning patterns.  DuckDB's regular expressions are RE2:
 there is no look-behind (the address pattern does not need one, since RE2
 takes the leftmost match) and ``lower`` drops the dot of U+0130, so that letter
 is first spelled out as 'i' plus a combining dot, as Java and Python lower it.
@@ -334,7 +334,74 @@ SELECT {LABEL} AS label, count(*)::BIGINT AS n, count(subject)::BIGINT AS n_with
   count(*) FILTER (WHERE regexp_matches(subject, '(?i)\\[external\\]'))::BIGINT AS n_external
 FROM mail_messages GROUP BY 1"""
 
+SCORE_STREAM_ONCE_SQL = f"SELECT DISTINCT * FROM ({SCORE_BATCH_SQL})"
+
+SENDER_BURST_ALERTS_SQL = f"""
+WITH sent AS (
+  SELECT DISTINCT msg_id, received_at, lower(regexp_extract(sender, '@([^@>{W}]*)[^@]*$', 1)) AS sender_domain
+  FROM mail_messages WHERE received_at IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(received_at > lag(received_at) OVER w + INTERVAL 30 MINUTE, true) AS opens
+  FROM sent WHERE sender_domain != '' WINDOW w AS (PARTITION BY sender_domain ORDER BY received_at)),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY sender_domain ORDER BY received_at, msg_id ROWS UNBOUNDED PRECEDING) AS burst
+  FROM marked)
+SELECT sender_domain, min(received_at), max(received_at), count(*)
+FROM numbered GROUP BY sender_domain, burst HAVING count(*) >= 3
+"""
+
+ONCE = f"""once AS (
+  SELECT DISTINCT ON (msg_id) msg_id, ingested_at, received_at, mailbox, sender, {LABEL} AS label, {CLEAN} AS text
+  FROM mail_messages)"""
+
+_ADDRESS = "<([^<>]*)>[^<]*$"
+PHISHING_CAMPAIGNS_SQL = f"""
+WITH {ONCE},
+sent AS (
+  SELECT *, lower(regexp_replace(CASE WHEN regexp_matches(sender, '{_ADDRESS}') THEN regexp_extract(sender, '{_ADDRESS}', 1) ELSE sender END,
+    '^[{W}]+|[{W}]+$', '', 'g')) AS address
+  FROM once)
+SELECT text, count(*), count(*) FILTER (label = 1), count(DISTINCT mailbox), count(DISTINCT address), min(received_at), max(received_at)
+FROM sent WHERE text != '' GROUP BY text HAVING count(*) > 1 AND count(*) FILTER (label = 1) > 0
+"""
+
+
+def hosts_of(table: str, row_id: str, col: str) -> str:
+    """Distinct (row, host) of the links in a text column."""
+    link = f"unnest(regexp_extract_all({_lower(col)}, '(?:https?://|www\\.)[^{W}]*'))"
+    host = "regexp_extract(regexp_replace(link, '^https?://', ''), '^[^/?#\\\\\"''<>]*')"
+    host = f"regexp_replace(regexp_replace({host}, '^(?s:.*)@', ''), '(?s::.*)', '')"
+    return (
+        f"SELECT DISTINCT {row_id}, regexp_replace(regexp_replace({host}, '^www\\.', ''), '\\.+$', '') AS host "
+        f"FROM (SELECT {row_id}, {link} AS link FROM {table})"
+    )
+
+
+PHISHING_LINK_HOSTS_SQL = f"""
+WITH {ONCE},
+linked AS ({hosts_of("mail_messages", "msg_id", "body")}),
+asked AS (SELECT host, count(*) AS n FROM ({hosts_of("score_requests", "request_id", "email_text")}) GROUP BY host)
+SELECT host, count(*) FILTER (label = 1), count(*) FILTER (label = 0), coalesce(any_value(n), 0), min(received_at) FILTER (label = 1)
+FROM linked JOIN once USING (msg_id) LEFT JOIN asked USING (host)
+WHERE host != '' GROUP BY host HAVING count(*) FILTER (label = 1) > 0
+"""
+
+KNOWN_PHISHING_IN_REQUESTS_SQL = f"""
+WITH {ONCE},
+known AS (
+  SELECT text, arg_min(msg_id, (ingested_at, msg_id)) AS msg_id, len(string_split(text, ' ')) AS n_words
+  FROM once GROUP BY text HAVING count(*) FILTER (label = 1) > count(*) FILTER (label = 0) AND len(string_split(text, ' ')) >= 5),
+asked AS (SELECT DISTINCT ON (request_id) request_id, ' ' || {corpus_clean("email_text")} || ' ' AS line FROM score_requests),
+met AS (SELECT *, substr(line, 1, strpos(line, ' ' || text || ' ')) AS before FROM asked JOIN known ON contains(line, ' ' || text || ' '))
+SELECT request_id, msg_id, n_words, length(before) - length(replace(before, ' ', '')) - 1 FROM met
+"""
+
 ORACLE_SQL = {
+    "phishing_campaigns": PHISHING_CAMPAIGNS_SQL,
+    "phishing_link_hosts": PHISHING_LINK_HOSTS_SQL,
+    "known_phishing_in_requests": KNOWN_PHISHING_IN_REQUESTS_SQL,
+    "sender_burst_alerts": SENDER_BURST_ALERTS_SQL,
+    "score_stream_once": SCORE_STREAM_ONCE_SQL,
     "attachment_types_by_class": ATTACHMENT_TYPES_BY_CLASS_SQL,
     "subject_markers_by_class": SUBJECT_MARKERS_BY_CLASS_SQL,
     "phishing_by_sender_domain": PHISHING_BY_SENDER_DOMAIN_SQL,

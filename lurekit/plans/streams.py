@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lurekit.operators import scoring
 from lurekit.plans.tables import spread_rows, table_path, work_dir
-from lurekit.streaming import jobs
+from lurekit.streaming import bursts, jobs
 from lurekit.streaming.jobs import StreamSource
 
 
@@ -95,3 +95,19 @@ def prepare_stream(spark: SparkSession, base: str) -> DataFrame:
     out = os.path.join(root, "prepared")
     _wait(jobs.prepare_stream(source, out, os.path.join(root, "_checkpoint")))
     return spark.read.parquet(out)
+
+
+def score_stream_once(spark: SparkSession, base: str, model_id: int = scoring.DEFAULT_MODEL_ID) -> DataFrame:
+    """One verdict for each valid request, although some are delivered again."""
+    root = work_dir(spark, "score-once-stream")
+    out = os.path.join(root, "outcomes")
+    _wait(jobs.score_once_stream(_source(spark, base, "score_requests"), _model(spark, base, model_id), out, os.path.join(root, "_checkpoint")))
+    return jobs.read_outcomes(spark, out)[0]
+
+
+def sender_burst_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Bursts of three or more messages from one sender domain."""
+    root = work_dir(spark, "burst-stream")
+    out = os.path.join(root, "alerts")
+    _wait(bursts.burst_stream(_source(spark, base, "mail_messages"), out, os.path.join(root, "_checkpoint")))
+    return bursts.current_bursts(spark, out)

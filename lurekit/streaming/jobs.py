@@ -24,9 +24,11 @@ from lurekit.functions import WS, normalize_label
 from lurekit.operators import prepare, scoring
 from lurekit.operators.terms import ranked_words
 from lurekit.sources.paths import path_kind, remove_folder
+from lurekit.streaming.state import start_with_state
 
 #: Result folders that a running count keeps, so that readers of the one before the last are not disturbed.
 KEPT_RESULTS = 10
+OUTCOMES = "request_id long, received_at timestamp, label string, confidence double, is_phishing boolean, email_text string, reason string, outcome string"
 
 
 @dataclass
@@ -121,6 +123,31 @@ def score_stream(
     return q1, q2
 
 
+def score_once_stream(requests: DataFrame, model: scoring.LinearModel, path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Score or reject each request once, however often and late clients deliver it again.
+
+    The ids seen so far are kept for good, on disk.  Verdicts and rejects go to
+    one Parquet table, parted by ``outcome``, so that both share those ids and
+    each micro-batch is committed as a whole.  ``read_outcomes`` reads them.
+    """
+    once = requests.select("request_id", "received_at", "email_text").dropDuplicates(["request_id"])
+    text = F.col("email_text")
+    z = scoring.linear_score(scoring.present_terms(scoring.scoring_words(text), model), model)
+    reason = F.when(text.isNull(), F.lit("null")).when(_blank(text), F.lit("blank"))
+    judged = once.withColumn("reason", reason).withColumn("z", z)
+    verdict = [F.when(F.col("reason").isNull(), c).alias(name) for c, name in zip(scoring.verdict_columns(F.col("z")), ("label", "confidence", "is_phishing"))]
+    kept_text = F.when(F.col("reason").isNotNull(), text).alias("email_text")
+    outcome = F.when(F.col("reason").isNull(), F.lit("verdict")).otherwise(F.lit("reject")).alias("outcome")
+    return start_with_state(judged.select("request_id", "received_at", *verdict, kept_text, "reason", outcome), path, checkpoint_dir, available_now, ["outcome"])
+
+
+def read_outcomes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(verdicts, rejects) written by ``score_once_stream``."""
+    outcomes = spark.read.schema(OUTCOMES).parquet(path)
+    verdicts = outcomes.where("outcome = 'verdict'").select("request_id", "label", "confidence", "is_phishing")
+    return verdicts, outcomes.where("outcome = 'reject'").select("request_id", "received_at", "email_text", "reason")
+
+
 def reject_stream(requests: DataFrame, reject_path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     _, rejected = scoring.split_blank(requests)
     rejects = rejected.select("request_id", "received_at", "email_text", "reason")

@@ -2,12 +2,15 @@
 
 import os
 
+import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 
 from lurekit.operators import labels, scoring
 from lurekit.plans import mail as mail_plans
 from lurekit.plans import scoring as scoring_plans
-from lurekit.streaming import jobs
+from lurekit.plans.sql import SENDER_BURST_ALERTS_SQL
+from lurekit.streaming import bursts, jobs
 from lurekit.streaming.jobs import StreamSource
 
 
@@ -130,3 +133,42 @@ def test_running_counts_keep_a_bounded_number_of_results(spark, sf001, scratch,
     jobs.label_count_stream(StreamSource(inbox, max_files_per_trigger=1).read(spark), out, os.path.join(scratch, "ckpt")).awaitTermination()
     assert len([f for f in os.listdir(out) if f.startswith("result=")]) == 2
     assert _rows(jobs.read_latest(spark, out)) == _rows(labels.label_counts(spark.read.parquet(source)))
+
+
+def test_bursts_match_a_recount_after_restarts(spark, sf001, scratch):
+    """Mail arrives in random order over four runs of the stream."""
+    table = pq.read_table(os.path.join(sf001, "mail_messages.parquet"))
+    source, inbox = os.path.join(scratch, "mail.parquet"), os.path.join(scratch, "inbox")
+    pq.write_table(table.take(np.random.default_rng(1).permutation(table.num_rows)), source)
+    os.makedirs(inbox)
+    out, ckpt, sizes = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt"), []
+    for part in _split(source, os.path.join(scratch, "staging"), 4):
+        os.link(part, os.path.join(inbox, os.path.basename(part)))
+        bursts.burst_stream(StreamSource(inbox).read(spark), out, ckpt, gap_minutes=600).awaitTermination()
+        sizes.append(bursts.current_bursts(spark, out).count())
+    con = duckdb.connect()
+    con.execute(f"SET TimeZone = 'UTC'; CREATE VIEW mail_messages AS SELECT * FROM '{source}'")
+    expected = sorted((d, a.replace(tzinfo=None), b.replace(tzinfo=None), n) for d, a, b, n in con.sql(SENDER_BURST_ALERTS_SQL.replace('30 MINUTE', '600 MINUTE')).fetchall())
+    assert _rows(bursts.current_bursts(spark, out)) == expected and len(set(sizes)) > 2
+
+
+def test_late_messages_join_bursts():
+    empty = np.empty(0, "i8")
+    bursts_before = bursts.merge_bursts(empty, empty, empty, np.array([0, 30, 100]), 30)
+    assert [x.tolist() for x in bursts_before] == [[0, 100], [30, 100], [2, 1], [True, True]]
+    after = bursts.merge_bursts(*bursts_before[:3], np.array([60, 75, 200]), 30)
+    assert [x.tolist() for x in after] == [[0, 200], [100, 200], [5, 1], [True, True]]
+
+
+def test_redelivered_requests_are_scored_once(spark, sf001, scratch):
+    """The second half of the table comes twice, after a restart."""
+    out, ckpt, inbox = os.path.join(scratch, "outcomes"), os.path.join(scratch, "ckpt"), os.path.join(scratch, "inbox")
+    model = scoring.load_models(scoring_plans.models(spark, sf001), 9001)[0]
+    first, second = _split(os.path.join(sf001, "score_requests.parquet"), os.path.join(scratch, "staging"), 2)
+    os.makedirs(inbox)
+    for i, part in enumerate([first, second, second]):
+        os.link(part, os.path.join(inbox, f"{i}.parquet"))
+        jobs.score_once_stream(StreamSource(inbox).read(spark), model, out, ckpt).awaitTermination()
+    verdicts, rejects = jobs.read_outcomes(spark, out)
+    assert _rows(verdicts) == _rows(scoring_plans.score_batch(spark, sf001).distinct())
+    assert _rows(rejects) == _rows(scoring_plans.split_blank_requests(spark, sf001).distinct())
