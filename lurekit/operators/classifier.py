@@ -65,9 +65,13 @@ def balanced(train_rows: DataFrame) -> DataFrame:
     )
 
 
-def fit(train_rows: DataFrame) -> PipelineModel:
-    """Fit the classifier; warns when the solver stopped before it converged."""
-    model = pipeline().fit(balanced(train_rows))
+def fit(train_rows: DataFrame, balance: bool = True) -> PipelineModel:
+    """Fit the classifier; warns when the solver stopped before it converged.
+
+    Without ``balance`` every row weighs the same, so that probabilities follow
+    how frequent the classes are.
+    """
+    model = pipeline().fit(balanced(train_rows) if balance else train_rows.withColumn("weight", F.lit(1.0)))
     if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
         warnings.warn(f"the classifier did not converge within {MAX_ITERATIONS} iterations", stacklevel=2)
     return model
@@ -145,7 +149,7 @@ def suspect_labels(mail: DataFrame, folds: int = FOLDS) -> DataFrame:
         others = rows.where(F.col("fold") != fold)
         if others.isEmpty():
             continue
-        judged.append(predictions(fit(others), rows.where(F.col("fold") == fold)).select("msg_id", "label", "probability"))
+        judged.append(predictions(fit(others, balance=False), rows.where(F.col("fold") == fold)).select("msg_id", "label", "probability"))
     every = reduce(DataFrame.union, judged, rows.limit(0).select("msg_id", "label", F.lit(0.0).alias("probability")))
     contrary = F.when(F.col("label") == 1, 1 - F.col("probability")).otherwise(F.col("probability"))
     return every.select("msg_id", "label", (1 - F.col("label")).alias("suggested_label"), contrary.alias("probability")).where("probability > 0.5")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lurekit.operators import labels, prepare, terms
 from lurekit.plans.tables import read_table, work_dir
-from lurekit.sources.sinks import TRAINING_SCHEMA, read_training_csv, write_training_csv
+from lurekit.sources.sinks import TRAINING_SCHEMA, publish_training_csv, read_published_csv, read_training_csv, write_training_csv
 
 #: Rows of the sample written beside a training set that has more.
 SAMPLE_ROWS = 100
@@ -31,9 +31,9 @@ class PreparationResult:
     reports: dict[str, str]
 
 
-def prepare_table(raw: DataFrame) -> DataFrame:
-    """Bind text and label by name (failing if none matches), then prepare."""
-    text_col, label_col = prepare.bind_by_name(raw.columns)
+def prepare_table(raw: DataFrame, by_type: bool = False) -> DataFrame:
+    """Bind text and label by name, or else by type if asked to (failing if none matches), then prepare."""
+    text_col, label_col = prepare.bind_columns(raw.schema)[:2] if by_type else prepare.bind_by_name(raw.columns)
     if text_col is None or label_col is None:
         raise prepare.ColumnBindingError(f"no text or label column by name among {raw.columns}")
     return prepare.prepare(prepare.standardize(raw, text_col, label_col))
@@ -53,10 +53,13 @@ def with_row_order(raw: DataFrame) -> DataFrame:
     return out
 
 
-def run_preparation(spark: SparkSession, raw: DataFrame, out_dir: str) -> PreparationResult:
-    """Prepare ``raw`` and write the training set, the sample and the reports under ``out_dir``."""
+def run_preparation(spark: SparkSession, raw: DataFrame, out_dir: str, by_type: bool = False) -> PreparationResult:
+    """Prepare ``raw`` and write the training set, the sample and the reports under ``out_dir``.
+
+    ``by_type`` also accepts a table whose text or label column only its type tells.
+    """
     prepared_path = os.path.join(out_dir, "prepared")
-    prepare_table(with_row_order(raw)).write.parquet(prepared_path)
+    with_row_order(prepare_table(raw, by_type)).write.parquet(prepared_path)
     prepared = spark.read.parquet(prepared_path)
 
     training_path = os.path.join(out_dir, "clean_training_data")
@@ -92,12 +95,15 @@ def prepare_corpus(spark: SparkSession, base: str) -> DataFrame:
     return read_training_csv(spark, result.training_path)
 
 
-def export_training_set(spark: SparkSession, base: str) -> DataFrame:
-    """Write the training set of ``mail_messages`` as CSV and read it back."""
-    path = os.path.join(work_dir(spark, "training-set"), "clean_training_data")
+def export_training_set(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the training set of ``mail_messages`` as CSV and read it back.
+
+    At a fixed ``path``, each run replaces the one before for readers.
+    """
+    path = path or os.path.join(work_dir(spark, "training-set"), "clean_training_data")
     prepared = prepare.prepare_messages(read_table(spark, base, "mail_messages", spread=True))
-    write_training_csv(prepare.training_set(prepared), path)
-    return read_training_csv(spark, path)
+    publish_training_csv(prepare.training_set(prepared), path)
+    return read_published_csv(spark, path)
 
 
 def export_sample(spark: SparkSession, base: str, n: int = SAMPLE_ROWS, seed: int = 42) -> DataFrame:

@@ -396,6 +396,33 @@ met AS (SELECT *, substr(line, 1, strpos(line, ' ' || text || ' ')) AS before FR
 SELECT request_id, msg_id, n_words, length(before) - length(replace(before, ' ', '')) - 1 FROM met
 """
 
+#: Over the view ``records``, the records of all dropped datasets.
+PREPARE_DROPS_SQL = f"""
+WITH cleaned AS (SELECT drop_id, record_no, {label_of("raw_label")} AS label, {corpus_clean("text")} AS text FROM records),
+words AS (
+  SELECT drop_id, record_no, unnest(string_split(text, ' ')) AS word, generate_subscripts(string_split(text, ' '), 1) AS pos
+  FROM cleaned WHERE label = 1),
+counted AS (
+  SELECT drop_id, word, count(*) AS n, min((record_no, pos)) AS seen FROM words
+  WHERE length(word) > 2 AND word NOT IN ({STOP}) GROUP BY drop_id, word),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY drop_id ORDER BY n DESC, seen) AS rank FROM counted),
+top AS (SELECT drop_id, string_agg(word, ', ' ORDER BY rank) AS top_words FROM ranked WHERE rank <= 5 GROUP BY drop_id)
+SELECT drop_id, count(*), count(*) FILTER (label = 1), count(*) FILTER (label = 0), count(*) FILTER (label NOT IN (0, 1)),
+  coalesce(any_value(top_words), 'N/A'), avg(length(text)) FILTER (label = 1), avg(length(text)) FILTER (label = 0)
+FROM cleaned LEFT JOIN top USING (drop_id) GROUP BY drop_id
+"""
+
+#: Over ``records`` and the other labelled tables.
+MERGED_TRAINING_SET_SQL = f"""
+WITH said AS (
+  SELECT 'drop' AS source, text, raw_label FROM records
+  UNION ALL SELECT 'sms', v2, v1 FROM sms_export
+  UNION ALL SELECT 'mail', body, category FROM (SELECT DISTINCT ON (msg_id) * FROM mail_messages)),
+cleaned AS (SELECT source, {label_of("raw_label")} AS label, {corpus_clean("text")} AS text FROM said)
+SELECT text, (2 * count(*) FILTER (label = 1) > count(*))::BIGINT, count(*) FILTER (label = 1), count(*) FILTER (label = 0), list_sort(list(DISTINCT source))
+FROM cleaned WHERE text != '' AND label IN (0, 1) GROUP BY text HAVING 2 * count(*) FILTER (label = 1) != count(*)
+"""
+
 ORACLE_SQL = {
     "phishing_campaigns": PHISHING_CAMPAIGNS_SQL,
     "phishing_link_hosts": PHISHING_LINK_HOSTS_SQL,

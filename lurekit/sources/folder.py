@@ -2,8 +2,8 @@
 
 ``load_dataset`` tries ``dataset``, ``dataset.csv``, ``dataset.txt``,
 ``dataset.xlsx`` and ``dataset.parquet`` in that order and returns the first
-that loads, raising with every candidate's error when none does.  CSV and
-text files use Spark's CSV reader (header, quoted multi-line fields, doubled
+that loads to its last record, raising with every candidate's error when none
+does.  CSV and text files use Spark's CSV reader (header, quoted multi-line fields, doubled
 quotes, fail-fast on malformed records); workbooks are read in parallel, one
 per task, through ``binaryFile`` and ``mapInPandas``.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lurekit.plans.tables import ship_package
 from lurekit.sources import files
 from lurekit.sources.landing import CANDIDATES
 
@@ -62,26 +63,52 @@ def _workbook_rows(columns: list[str]):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                header, records = files.parse_xlsx(bytes(content))
-                yield pd.DataFrame([dict(zip(header, r)) for r in records], columns=columns)
+                try:
+                    header, records = files.parse_xlsx(bytes(content))
+                except files.UnreadableFile:
+                    continue  # told by ``workbook_headers``
+                rows = [dict(zip(header, r)) for r in records]
+                yield pd.DataFrame([[row.get(c) for c in columns] for row in rows], columns=columns, dtype=object)
 
     return parse
 
 
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            try:
+                yield pd.DataFrame({"path": [path], "header": [files.parse_xlsx(bytes(content))[0]], "error": [None]})
+            except files.UnreadableFile as e:
+                yield pd.DataFrame({"path": [path], "header": [None], "error": [str(e)]})
+
+
+def _workbooks(spark: SparkSession, path: str) -> DataFrame:
+    ship_package(spark)
+    return spark.read.format("binaryFile").load(path).select("path", "content").repartition(F.col("path"))
+
+
+def workbook_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``header`` of each workbook, or the ``error`` that keeps it from being read."""
+    return _workbooks(spark, path).mapInPandas(_headers, "path string, header array<string>, error string")
+
+
 def read_xlsx(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """First sheet of each workbook under ``path`` (row 1 as header), as string columns.
 
-    The output schema is the given ``columns`` or the header of the first
-    workbook; workbooks are parsed in parallel, one per task.
+    The output has the given ``columns``, or those of all workbooks in order of
+    first appearance; a workbook without one of them gives nulls.  Damaged
+    workbooks are left out and told by ``workbook_headers``; when none can be
+    read, that is an error.
     """
-    raw = spark.read.format("binaryFile").load(path).select("path", "content")
     if columns is None:
-        first = raw.orderBy("path").limit(1).collect()
-        if not first:
-            raise NoDatasetFound(f"no workbook under {path}")
-        columns = files.parse_xlsx(bytes(first[0].content))[0]
+        headers = workbook_headers(spark, path)
+        names = headers.select("path", F.posexplode("header").alias("at", "name")).groupBy("name").agg(F.min(F.struct("path", "at")).alias("first"))
+        columns = [r["name"] for r in names.orderBy("first").collect()]  # a row per column name
+        if not columns:
+            errors = [f"{r.path}: {r.error}" for r in headers.where("error is not null").limit(10).collect()]
+            raise NoDatasetFound(f"no readable workbook under {path}: {'; '.join(errors)}")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return raw.repartition(F.col("path")).mapInPandas(_workbook_rows(columns), schema)
+    return _workbooks(spark, path).mapInPandas(_workbook_rows(columns), schema)
 
 
 READERS = {
@@ -102,7 +129,8 @@ def load_dataset(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
             df = READERS[name](spark, path)
             if not df.columns:
                 raise files.UnreadableFile("no header line")
-            df.limit(1).collect()
+            # A file may break further down: only a full read tells.
+            df.write.format("noop").mode("overwrite").save()
             return name, df
         except Exception as e:
             errors.append(f"{name}: {str(e).splitlines()[0] if str(e) else type(e).__name__}")

@@ -15,6 +15,16 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "file" if fs.getFileStatus(hadoop_path).isFile() else "dir"
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` that a Spark job has written to the end."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    folders = [str(status.getPath()) for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+    return [f for f in folders if path_kind(spark, f"{f}/_SUCCESS") == "file"]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder with its files; callers pass only folders that they wrote themselves."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

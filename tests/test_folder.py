@@ -53,3 +53,42 @@ def test_preparation_of_a_loaded_folder(spark, scratch):
     assert back.count() == 120 and result.sample_path is not None
     top = spark.read.parquet(result.reports["top_words"]).orderBy("rank").collect()
     assert [r.word for r in top[:2]] == ["win", "prize"] and top[0].n == 60
+
+
+def test_file_that_breaks_late_is_skipped(spark, scratch):
+    _write(scratch, "dataset.csv", b"text,label\n" + b"fine,1\n" * 5000 + b"one,0,too many\n")
+    _write(scratch, "dataset.txt", b"text\tlabel\nhello\t0\n")
+    name, df = folder.load_dataset(spark, scratch)
+    assert name == "dataset.txt" and df.count() == 1
+
+
+def test_damaged_workbook_and_later_columns(spark, scratch):
+    _write(scratch, "a.xlsx", _xlsx([["v1", "v2"], ["spam", "click"]]))
+    _write(scratch, "b.xlsx", b"PK not a workbook")
+    _write(scratch, "c.xlsx", _xlsx([["v2", "note"], ["hi", "new"]]))
+    df = folder.read_xlsx(spark, scratch)
+    assert df.columns == ["v1", "v2", "note"]
+    assert sorted(map(tuple, df.collect()), key=repr) == [("spam", "click", None), (None, "hi", "new")]
+    errors = folder.workbook_headers(spark, scratch).where("error is not null").collect()
+    assert [os.path.basename(r.path) for r in errors] == ["b.xlsx"]
+
+
+def test_export_at_a_fixed_path_shows_the_latest_run(spark, scratch):
+    from lurekit.sources import sinks
+
+    path = os.path.join(scratch, "export")
+    with pytest.raises(FileNotFoundError):
+        sinks.read_published_csv(spark, path)
+    for rows in ([("first", 1), ("", 0)], [("second", 0)]):
+        sinks.publish_training_csv(spark.createDataFrame(rows, sinks.TRAINING_SCHEMA), path)
+        assert sorted(map(tuple, sinks.read_published_csv(spark, path).collect())) == sorted(rows)
+
+
+def test_preparation_binds_columns_by_type_on_request(spark, scratch):
+    from lurekit.operators.prepare import ColumnBindingError
+    from lurekit.plans.jobs import prepare_table
+
+    raw = spark.createDataFrame([("Win now", 1)], "note string, mark int")
+    with pytest.raises(ColumnBindingError):
+        prepare_table(raw)
+    assert prepare_table(raw, by_type=True).select("cleaned_text", "label").collect() == [("win now", 1)]
