@@ -53,8 +53,8 @@ def _blocks(df: DataFrame, pivots: np.ndarray) -> DataFrame:
     return materialize(map_batches(df, make, "cell long, ids binary, vectors binary, n long, radius double"))
 
 
-def _routes(pivots: np.ndarray, queries: list, data: list, k: int) -> list[tuple[int, int]]:
-    """(data cell, query cell) pairs that may hold one of the k best products."""
+def _routes(pivots: np.ndarray, queries: list, data: list, k: int, own_rows: int) -> list[tuple[int, int]]:
+    """(data cell, query cell) pairs that may hold one of the k best products; up to ``own_rows`` rows are the query's own."""
     if not queries or not data:
         return []
     cells, sizes, reach = (np.array(x) for x in zip(*((r["cell"], r["n"], r["radius"]) for r in data)))
@@ -63,7 +63,7 @@ def _routes(pivots: np.ndarray, queries: list, data: list, k: int) -> list[tuple
         i, own = q["cell"], q["radius"]
         middle, slack = pivots[cells] @ pivots[i], own * norms[cells] + reach * norms[i] + own * reach
         order = np.argsort(slack - middle)
-        enough = np.searchsorted(np.cumsum(sizes[order]), k + 1)  # one of them may be the query itself
+        enough = np.searchsorted(np.cumsum(sizes[order]), k + own_rows)
         least = (middle - slack)[order[enough]] if enough < len(order) else -np.inf
         routes += [(int(c), i) for c in cells[middle + slack >= least - 1e-6 * (1 + abs(least))]] if np.isfinite(least) else [(int(c), i) for c in cells]
     return routes
@@ -84,8 +84,9 @@ def nearest(df: DataFrame, queries: DataFrame, id_column: str, vector_column: st
     pivots = np.unique(_padded([r["v"] for r in chosen], width), axis=0) if chosen else np.zeros((1, width))
     blocks, query_blocks = _blocks(data, pivots), _blocks(asked, pivots)
     summary = [b.groupBy("cell").agg(F.sum("n").alias("n"), F.max("radius").alias("radius")).collect() for b in (query_blocks, blocks)]  # a row per pivot
+    own_rows = data.select("id").join(asked.select("id"), "id").groupBy("id").count().agg(F.max("count")).first()[0] or 0
     spark = df.sparkSession
-    routes = spark.createDataFrame(_routes(pivots, *summary, k), "cell long, query_cell long")  # at most PIVOTS squared
+    routes = spark.createDataFrame(_routes(pivots, *summary, k, own_rows), "cell long, query_cell long")  # at most PIVOTS squared
     # Queries travel, in as many copies as they have cells to visit; every data block moves once.
     asking = query_blocks.withColumnRenamed("cell", "query_cell").join(F.broadcast(routes), "query_cell").select("cell", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
 

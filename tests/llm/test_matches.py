@@ -126,6 +126,8 @@ def test_nearest_vectors(spark):
         scores = vectors @ vectors[q]
         expected += [(q, k + 1, i, int(scores[i])) for k, i in enumerate([i for i in np.lexsort((range(400), -scores)).tolist() if i != q][:5])]
     assert sorted(map(tuple, rows)) == expected
+    repeated = df.union(df.where("vec_id = 0")).union(df.where("vec_id = 0")).union(df.where("vec_id = 0")).union(df.where("vec_id = 0")).union(df.where("vec_id = 0"))
+    assert sorted(map(tuple, nearest.nearest(repeated, df.where("vec_id = 0"), "vec_id", "embedding", 5).collect())) == expected[:5]
     odd = spark.createDataFrame([(1, None), (2, [None, 1.0]), (3, [float("nan")]), (4, [0.5, 0.25])], "vec_id long, embedding array<float>")
     assert [(r.vec_id, r.embedding) for r in nearest.whole_numbers(odd, "embedding", 256).collect()] == [(4, [128.0, 64.0])]
     assert nearest.nearest(df.limit(0), df.limit(0), "vec_id", "embedding", 5).count() == 0
