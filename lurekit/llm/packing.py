@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 
 import numpy as np
@@ -46,6 +47,27 @@ def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space that the pattern could not take in one go; Unicode's, without the separators U+001C to U+001F.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text.
+
+    A long run of white space is a word of its own but for its last character,
+    which belongs to what follows; at the end of the text, or before a special
+    token, it is one as a whole.
+    """
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 50000 else ():
+        last = run.end() == len(text) or any(text.startswith(t, run.end()) for t in encoding.special_tokens_set)
+        end = run.end() if last else run.end() - 1
+        ids += encoding.encode(text[done : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special="all")
+
+
 def cut_documents(df: DataFrame, id_column: str, text_column: str, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
     """One row per piece: full windows and the remainder of every document."""
     kind = df.schema[id_column].dataType.simpleString()
@@ -56,7 +78,7 @@ def cut_documents(df: DataFrame, id_column: str, text_column: str, tokenizer_fil
         def cut(batch: pa.RecordBatch):
             row, start, length, crc, total = [], [], [], [], []
             for i, text in enumerate(texts(batch.column(1))):
-                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(encoding, text), end_id], "<u4")
                 n = len(ids)
                 for at in range(0, n, window):
                     piece = ids[at : at + window]

@@ -47,6 +47,12 @@ def test_packing_keeps_every_token_once(spark, documents):
     assert packing.pack_documents(documents.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000 + "x", "a" + "\n" * 2_000_001 + "b", "a" + " \n\u3000" * 100_000, "\n" * 70_001 + "<|endoftext|> " + " " * 60_000 + "'s"])
+def test_long_white_space_keeps_its_ids(text):
+    file = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    assert packing.encode(packing.load_encoding(file), text) == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+
+
 def test_fill_finds_the_closest_sum():
     assert sum(k * n for k, n in packing.fill({7: 3, 5: 1, 3: 2}, 13).items()) == 13
     assert packing.fill({8: 2}, 7) == {}
