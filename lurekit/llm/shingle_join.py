@@ -247,11 +247,13 @@ def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
     repeated = keys.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(distinct_groups, "key long, doc long")
     blocks = repeated.join(heads, "doc").select("key", F.col("head").alias("doc")).distinct()
     sizes = F.count("*")
-    blocks = blocks.join(blocks.groupBy("key").agg(sizes.alias("g"), F.min("doc").alias("first")).where("g > 1"), "key")
-    blocks = materialize(blocks.select("key", F.shiftrightunsigned("key", KEY_BITS).alias("region"), "doc", "first"))
+    # A passage gives many keys to the same documents: one of them a region is enough.
+    groups = blocks.groupBy("key").agg(sizes.alias("g"), F.min("doc").alias("first"), F.bit_xor(F.xxhash64("doc")).alias("members")).where("g > 1")
+    groups = groups.groupBy(F.shiftrightunsigned("key", KEY_BITS).alias("region"), "g", "first", "members").agg(F.min("key").alias("key"), sizes.alias("weight"))
+    blocks = materialize(blocks.join(groups.select("key", "region", "first", "weight"), "key"))
 
     # First try: each document against the first document that it shares most blocks of a region with.
-    shared = blocks.where("doc != first").groupBy("doc", "first", "region").count()
+    shared = blocks.where("doc != first").groupBy("doc", "first", "region").agg(F.sum("weight").alias("count"))
     tried = shared.groupBy("doc").agg(F.max_by(F.struct("first", "region"), F.struct("count", -F.col("first"), "region")).alias("best")).select("doc", "best.*")
     sides = tried.alias("t").join(facts.alias("x"), F.expr("t.doc = x.doc and t.region = x.region")).join(facts.alias("y"), F.expr("t.first = y.doc and t.region = y.region"))
     tried = materialize(sides.where(_close("x", "y")).select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")).distinct())
