@@ -70,6 +70,26 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("<p>cut <a hre") == "cut"
 
 
+def test_windows_alone_cut_untagged_furniture():
+    """Made-up pages whose menus, adverts and footers carry no telling tag or class."""
+    long = "Some sentence of an article that goes on. " * 3
+    menu = "".join(f"<div><a href='/{i}'>Menu {i}</a></div>" for i in range(5)) + "<div>Log in</div><div>Help</div>"
+    advert, footer = "<div>Cheap shoes, only today!</div>", "<div>All rights reserved by the owners</div>"
+    body = f"<h1>Title</h1><p>{long}</p><div>A short aside</div><ul><li>salt</li><li>flour</li></ul><p>End.</p>"
+    assert main_text.main_text(f"<body>{menu}{advert}<div>{body}</div>{footer}{menu}</body>") == f"Title {long.strip()} A short aside salt flour End."
+    blocks = f"<div>{long}</div><div>Then</div><div>{long}</div>"
+    assert main_text.main_text(f"<body>{menu}{blocks}{menu}</body>") == f"{long.strip()} Then {long.strip()}"
+    for short in ("<p>Hi.</p>", "<div>Hi.</div>", "<div>One line</div><div>Two lines</div>"):
+        assert main_text.main_text(f"<body>{short}</body>") == re.sub("<[^>]*>", " ", short.replace("</div><div>", " ")).strip()
+
+
+def test_main_text_keeps_other_columns(spark):
+    """Also one that is named like the result: the new text replaces it."""
+    pages = spark.createDataFrame([(1, "<p>Hi</p>", "old", 2), (2, None, None, None)], "page_id long, html string, main_text string, `a.b` int")
+    found = main_text.extract_main_text(pages)
+    assert found.columns == ["page_id", "a.b", "main_text"] and sorted(map(tuple, found.collect())) == [(1, 2, "Hi"), (2, None, "")]
+
+
 def test_archive_round_trip(spark, scratch):
     html = [None, "", "x" * 1000, "x" * 1000, "é" * 600, "x" * 999, "x" * 999, "WARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://a/{i}\r\nX: y", h) for i, h in enumerate(html)], "page_id long, url string, html string")
