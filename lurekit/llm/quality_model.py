@@ -136,8 +136,8 @@ def fit_quality(df: DataFrame, labels: DataFrame, id_column: str, text_column: s
 
 
 def score_quality(df: DataFrame, model: FactorisationMachine, text_column: str, metadata: list[str]) -> DataFrame:
-    """Append ``quality_score`` (0 to 1) to every row; a null text is scored as an empty one."""
-    kept = df.columns
+    """Append ``quality_score`` (0 to 1) to every row, in place of an earlier column of that name; a null text is scored as an empty one."""
+    kept = [c for c in df.columns if c != "quality_score"]
 
     def make():
         features, n = Features(), len(kept)
@@ -150,7 +150,7 @@ def score_quality(df: DataFrame, model: FactorisationMachine, text_column: str,
         return score
 
     own = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)]
-    schema = ", ".join(f"c{i} {f.dataType.simpleString()}" for i, f in enumerate(df.schema))
+    schema = ", ".join(f"c{i} {df.schema[c].dataType.simpleString()}" for i, c in enumerate(kept))
     inputs = df.select(*own, F.col(text_column).alias("scored_text"), *(F.col(c).cast("double").alias(f"m{i}") for i, c in enumerate(metadata)))
     return map_batches(inputs, make, f"{schema}, quality_score double").toDF(*kept, "quality_score")
 

@@ -115,6 +115,17 @@ def test_rule_measures(spark, documents):
         assert r.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_estimation_trusts_rules_that_others_confirm(spark):
+    """Made-up measures: short texts are fine otherwise, repeats come with capitals."""
+    names = [*quality_rules.MEASURES, "n_lines", "n_capitals"]
+    clean, short, poor = (100, 500, 0, 0, 0, 5, 9), (8, 40, 0, 0, 0, 1, 1), (100, 500, 0, 0, 60, 5, 300)
+    rows = spark.createDataFrame([clean] * 200 + [short] * 60 + [poor] * 60, ", ".join(f"{n} long" for n in names))
+    odds = quality_rules.fit_votes(rows)
+    assert odds["length"][-1] > odds["repeats"][-1] + 3 and abs(odds["repeats"][-1] - odds["capitals"][-1]) < 0.01
+    found = {r.n_words * 1000 + r.n_repeat_words: r.clean_probability for r in quality_rules.judge(rows, odds).distinct().collect()}
+    assert found[100_000] > 0.9 and found[8_000] > 0.5 and found[100_060] < 0.05
+
+
 def test_models_on_held_out_rows(spark, sf001):
     documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     quality = quality_model.document_quality(spark, sf001).join(labels, "doc_id").where("held_out").toPandas()
@@ -138,5 +149,7 @@ def test_models_without_labels_or_letters(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = quality_model.fit_quality(documents, none, "doc_id", "text", "quality", [])
     assert {r.quality_score for r in quality_model.score_quality(documents, model, "text", []).collect()} != {None}
+    again = quality_model.score_quality(quality_model.score_quality(documents, model, "text", []), model, "text", [])
+    assert again.columns == [*documents.columns, "quality_score"] and again.count() == len(TEXTS)
     known = language.fit_language(documents.withColumn("lang", documents.text.substr(1, 0)), "doc_id", "text", "lang")
     assert {r.lang_pred for r in language.identify_language(documents.where("doc_id < 3"), known, "doc_id", "text").collect()} == {"und"}
