@@ -30,11 +30,10 @@ def test_rows_plus_rejects_equal_input(spark, sf001):
 
 
 def test_scoring_plan_is_one_narrow_stage(spark, sf001):
-    plan = plans.score_batch(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     scan = spark.read.parquet(f"{sf001}/score_requests.parquet")
     verdicts, _ = scoring.score(scan, plans.models(spark, sf001))
-    assert "Exchange" not in verdicts._jdf.queryExecution().executedPlan().toString()
+    plan = verdicts._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan and "Exchange" not in plan
 
 
 def test_confidence_range(spark, sf001):

@@ -122,6 +122,16 @@ def test_term_weights_shape(spark, sf001):
     assert all(0 < r.weight <= 1 and r.n > 0 for r in got)
 
 
+def test_term_weights_fold_plurals_and_take_pairs_from_their_words(spark):
+    texts = ["gift card"] * 40 + ["gift cards", "gift"] + ["invoice"] * 3 + ["invoices"] * 2 + ["class"] * 2 + ["bonus"]
+    rows = spark.createDataFrame([(1, t, len(t)) for t in texts] + [(0, "too short", 9)], "label int, cleaned_text string, text_length int")
+    # gift: 42 less 40 in the pair; card: 41 with the folded plural less 40.
+    # "class" and "bonus" are no plurals of a word that occurs.
+    expected = {"gift card": 40, "invoice": 5, "gift": 2, "class": 2, "card": 1, "bonus": 1}
+    assert {(r.label, r.term): (r.n, r.weight) for r in terms.term_weights(rows).collect()} == {(1, t): (n, n / 40) for t, n in expected.items()}
+    assert [(r.term, r.n) for r in terms.term_weights(rows, max_words=2).orderBy("n").collect()] == [("invoice", 5), ("gift card", 40)]
+
+
 def test_sample_rows_exact_repeatable_and_guarded(spark, sf001):
     rows = mail.mail(spark, sf001).select("msg_id", "body", "category")
     a = sorted(map(tuple, prepare.sample_rows(rows, 100, 42).collect()))
