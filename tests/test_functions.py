@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +80,22 @@ def test_long_token_and_open_tags_stay_fast(spark):
     assert got == ["tail", "words here"]
 
 
+def test_cleaning_costs_little_more_than_one_pass(spark):
+    text = F.concat(F.lit("Please review the attached notes, and send your comments by friday. "), F.col("id"))
+    df = spark.range(0, 40_000, 1, 4).select(F.repeat(text, 4).alias("t")).cache()
+    df.count()
+
+    def seconds(column):
+        took = []
+        for _ in range(3):
+            start = time.perf_counter()
+            df.select(column.alias("x")).write.format("noop").mode("overwrite").save()
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    assert seconds(clean_corpus_text("t")) < 15 * seconds(F.regexp_replace(F.lower("t"), "[^a-z ]+", ""))
+
+
 def test_labels_match_golden_cases(spark):
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(LABEL_CASES)], "i int, s string")
     got = df.select("i", normalize_label("s").alias("l")).orderBy("i").collect()
