@@ -34,7 +34,7 @@ MAX_ITERATIONS = 200
 def feature_words(text: Column | str) -> Column:
     """Distinct words of the scoring-cleaned text; empty for an empty text."""
     cleaned = F.coalesce(clean_scoring_text(text), F.lit(""))
-    return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(F.split(cleaned, " "))
+    return F.array_remove(F.split(cleaned, " "), "")
 
 
 def labelled_rows(mail: DataFrame) -> DataFrame:
@@ -45,15 +45,18 @@ def labelled_rows(mail: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isin(0, 1)).withColumn("target", F.col("label").cast("double"))
 
 
-def pipeline(reg_param: float = REG_PARAM, max_iter: int = MAX_ITERATIONS) -> Pipeline:
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
-            LogisticRegression(
-                featuresCol="features", labelCol="target", weightCol="weight", regParam=reg_param, maxIter=max_iter
-            ),
-        ]
-    )
+def hashing() -> HashingTF:
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
+
+
+def regression(reg_param: float = REG_PARAM, max_iter: int = MAX_ITERATIONS) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="target", weightCol="weight", regParam=reg_param, maxIter=max_iter)
+
+
+def folded_features(rows: DataFrame, folds: int) -> DataFrame:
+    """Labelled rows with their fold and hashed words, stored: every fold's model reads them many times."""
+    hashed = hashing().transform(rows.withColumn("fold", fold_of("msg_id", folds)))
+    return materialize(hashed.select("msg_id", "label", "target", "fold", "features"))
 
 
 def balanced(train_rows: DataFrame) -> DataFrame:
@@ -68,10 +71,13 @@ def balanced(train_rows: DataFrame) -> DataFrame:
 def fit(train_rows: DataFrame, balance: bool = True) -> PipelineModel:
     """Fit the classifier; warns when the solver stopped before it converged.
 
+    Rows come with their ``words``, or with the ``features`` hashed from them;
+    the model expects the same.
     Without ``balance`` every row weighs the same, so that probabilities follow
     how frequent the classes are.
     """
-    model = pipeline().fit(balanced(train_rows) if balance else train_rows.withColumn("weight", F.lit(1.0)))
+    stages = [regression()] if "features" in train_rows.columns else [hashing(), regression()]
+    model = Pipeline(stages=stages).fit(balanced(train_rows) if balance else train_rows.withColumn("weight", F.lit(1.0)))
     if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
         warnings.warn(f"the classifier did not converge within {MAX_ITERATIONS} iterations", stacklevel=2)
     return model
@@ -120,10 +126,9 @@ def quality(pred: DataFrame) -> DataFrame:
 def cross_validate(mail: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Quality of each fold's model on that fold (fitted on the other folds).
 
-    The cleaned feature rows are checkpointed once, so the text is cleaned
-    once rather than twice per fold.
+    Texts are cleaned and hashed once rather than several times per fold.
     """
-    rows = materialize(labelled_rows(mail).withColumn("fold", fold_of("msg_id", folds)))
+    rows = folded_features(labelled_rows(mail), folds)
     per_fold = []
     for f in range(folds):
         model = fit(rows.where(F.col("fold") != f))
@@ -143,7 +148,7 @@ def suspect_labels(mail: DataFrame, folds: int = FOLDS) -> DataFrame:
     part; copies of a message count once.
     """
     valid, _ = split_blank(mail.dropDuplicates(["msg_id"]), "body")
-    rows = materialize(labelled_rows(valid).withColumn("fold", fold_of("msg_id", folds)))
+    rows = folded_features(labelled_rows(valid), folds)
     judged = []
     for fold in range(folds):
         others = rows.where(F.col("fold") != fold)
