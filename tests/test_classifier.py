@@ -39,3 +39,10 @@ def test_every_fold_reaches_the_quality_limits(spark, sf001):
     folds = models.cross_validated_classifier(spark, sf001).collect()
     assert sorted(r.fold for r in folds) == [0, 1, 2, 3, 4]
     assert all(r.accuracy >= 0.85 and r.precision >= 0.7 and r.recall >= 0.75 for r in folds)
+
+
+def test_folds_share_hashed_words(spark, sf001, monkeypatch):
+    made, kind = [], classifier.HashingTF
+    monkeypatch.setattr(classifier, "HashingTF", lambda **settings: made.append(1) or kind(**settings))
+    models.cross_validated_classifier(spark, sf001)
+    assert len(made) == 1
