@@ -40,16 +40,20 @@ def repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def distinct_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, doc) of keys with several documents, one key for each set of documents and region.
+    """Rows (key, doc, name) of keys with several documents, one key for each set of documents and region.
 
     The first 16 bits of a key name its region.
     Expects rows sorted by both.  Copies share most of their keys, so naming
-    their group once a task spares nearly all rows.  A group longer than
+    their group once a task spares nearly all rows.  ``name`` is made from the
+    region and the documents, so it is the same in every task.  A group longer than
     ``LONG_GROUP`` is passed on as it is read instead of being gathered.
     """
     seen: set[int] = set()
     key, doc, passed = np.empty(0, "i8"), np.empty(0, "i8"), None
 
+    def rows_of(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "name"])
+
     def groups(key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch | None:
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])])
         key, doc = key[new], doc[new]
@@ -67,7 +71,8 @@ def distinct_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         kept = np.zeros(len(starts), bool)
         kept[chosen] = True
         rows = np.repeat(kept, sizes)
-        return pa.RecordBatch.from_arrays([pa.array(key[rows]), pa.array(doc[rows])], ["key", "doc"]) if rows.any() else None
+        names = (key[starts].view("u8") >> np.uint64(48) << np.uint64(48) | marks >> np.uint64(16)).view("i8")
+        return rows_of(key[rows], doc[rows], np.repeat(names[kept], sizes[kept])) if rows.any() else None
 
     for batch in batches:
         if not batch.num_rows:
@@ -76,7 +81,7 @@ def distinct_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if passed is not None:
             end = np.searchsorted(key, passed, "right")
             if end:
-                yield pa.RecordBatch.from_arrays([pa.array(key[:end]), pa.array(doc[:end])], ["key", "doc"])
+                yield rows_of(key[:end], doc[:end], key[:end])
             key, doc = key[end:], doc[end:]
             if not len(key):
                 continue
@@ -86,7 +91,7 @@ def distinct_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield found
         key, doc = key[end:], doc[end:]
         if len(key) > LONG_GROUP:
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc)], ["key", "doc"])
+            yield rows_of(key, doc, key)
             passed, key, doc = int(key[-1]), key[:0], doc[:0]
     if len(key) and (found := groups(key, doc)):
         yield found

@@ -244,13 +244,15 @@ def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
     # Keys go straight into the shuffle: there is one for about every second shingle.
     keys = map_batches(documents.where("doc is not null"), _keys, "key long, doc long")
-    repeated = keys.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(distinct_groups, "key long, doc long")
-    blocks = repeated.join(heads, "doc").select("key", F.col("head").alias("doc")).distinct()
+    repeated = keys.repartition("key").sortWithinPartitions("key", "doc").mapInArrow(distinct_groups, "key long, doc long, name long")
     sizes = F.count("*")
+    # Every task names the groups it meets: what several tasks say is merged before anything is joined.
+    named = repeated.groupBy(F.col("name").alias("key"), "doc").agg(sizes.alias("weight"))
+    blocks = _stored(named.join(heads, "doc").groupBy("key", F.col("head").alias("doc")).agg(F.max("weight").alias("weight")))
     # A passage gives many keys to the same documents: one of them a region is enough.
-    groups = blocks.groupBy("key").agg(sizes.alias("g"), F.min("doc").alias("first"), F.bit_xor(F.xxhash64("doc")).alias("members")).where("g > 1")
-    groups = groups.groupBy(F.shiftrightunsigned("key", KEY_BITS).alias("region"), "g", "first", "members").agg(F.min("key").alias("key"), sizes.alias("weight"))
-    blocks = materialize(blocks.join(groups.select("key", "region", "first", "weight"), "key"))
+    groups = blocks.groupBy("key").agg(sizes.alias("g"), F.min("doc").alias("first"), F.bit_xor(F.xxhash64("doc")).alias("members"), F.max("weight").alias("weight")).where("g > 1")
+    groups = groups.groupBy(F.shiftrightunsigned("key", KEY_BITS).alias("region"), "g", "first", "members").agg(F.min("key").alias("key"), F.sum("weight").alias("weight"))
+    blocks = _stored(blocks.select("key", "doc").join(groups.select("key", "region", "first", "weight"), "key"))
 
     # First try: each document against the first document that it shares most blocks of a region with.
     shared = blocks.where("doc != first").groupBy("doc", "first", "region").agg(F.sum("weight").alias("count"))
@@ -263,10 +265,10 @@ def link_documents(df: DataFrame, id_column: str = "doc_id", text_column: str =
     # Then every pair that shares a block and is not connected yet; within a block, the
     # largest component is only compared with the others, never with itself.
     placed = blocks.select("key", "region", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    placed = materialize(placed)
+    placed = _stored(placed)
     counted = placed.groupBy("key", "component").count().groupBy("key").agg(sizes.alias("parts"), F.max_by("component", F.struct("count", "component")).alias("main")).where("parts > 1").drop("parts")
     open_blocks = placed.join(counted, "key").withColumn("largest", F.col("component") == F.col("main")).join(facts, ["doc", "region"])
-    open_blocks = materialize(open_blocks.select("key", "doc", "component", "largest", F.col("size").cast("int").alias("size"), "bits"))
+    open_blocks = _stored(open_blocks.select("key", "doc", "component", "largest", F.col("size").cast("int").alias("size"), "bits"))
     x, y = open_blocks.where("not largest").alias("x"), open_blocks.alias("y")
     once = F.col("y.largest") | (F.col("x.doc") < F.col("y.doc"))
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & once & _close("x", "y"))

@@ -145,3 +145,16 @@ def test_keys_across_batches(size, monkeypatch):
     assert run(matching.distinct_groups) == [2, 2, 4, 4, 4]
     monkeypatch.setattr(matching, "LONG_GROUP", 1)
     assert {2, 4} <= set(run(matching.distinct_groups))
+
+
+def test_tasks_name_the_same_group_alike():
+    """Each task sees other keys of the same documents; another region or other documents are another group."""
+    region = 1 << 48
+
+    def names(keys, docs):
+        batch = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], ["key", "doc"])
+        return [(n, d) for b in matching.distinct_groups(iter([batch])) for n, d in zip(b["name"].to_pylist(), b["doc"].to_pylist())]
+
+    one, two = names([1, 1, 5, 5], [7, 8, 7, 8]), names([3, 3], [7, 8])
+    assert one == two and len(one) == 2
+    assert not {*one} & {*names([region + 1, region + 1, region + 2, region + 2], [7, 8, 7, 9])}
