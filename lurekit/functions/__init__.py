@@ -15,6 +15,7 @@ from lurekit.functions.text import (
     is_blank,
     is_content_word,
     is_stop_word,
+    scoring_words,
     text_length,
     word_count,
     words,
@@ -33,6 +34,7 @@ __all__ = [
     "label_key",
     "label_rule",
     "normalize_label",
+    "scoring_words",
     "text_length",
     "word_count",
     "words",
