@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lurekit.functions import clean_scoring_text, normalize_label
+from lurekit.functions import normalize_label, scoring_words
 from lurekit.operators.reuse import materialize
 from lurekit.operators.scoring import split_blank
 
@@ -31,16 +31,10 @@ FOLDS = 5
 MAX_ITERATIONS = 200
 
 
-def feature_words(text: Column | str) -> Column:
-    """Distinct words of the scoring-cleaned text; empty for an empty text."""
-    cleaned = F.coalesce(clean_scoring_text(text), F.lit(""))
-    return F.array_remove(F.split(cleaned, " "), "")
-
-
 def labelled_rows(mail: DataFrame) -> DataFrame:
     """Messages whose normalised label is 0 or 1, with their feature words."""
     rows = mail.select(
-        "msg_id", normalize_label("category").alias("label"), feature_words("body").alias("words")
+        "msg_id", normalize_label("category").alias("label"), scoring_words("body").alias("words")
     )
     return rows.where(F.col("label").isin(0, 1)).withColumn("target", F.col("label").cast("double"))
 
@@ -163,7 +157,7 @@ def suspect_labels(mail: DataFrame, folds: int = FOLDS) -> DataFrame:
 def score_with_model(requests: DataFrame, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
     """(verdicts, rejects) of a request table under a fitted classifier."""
     valid, rejected = split_blank(requests)
-    rows = valid.withColumn("words", feature_words("email_text"))
+    rows = valid.withColumn("words", scoring_words("email_text"))
     out = predictions(model, rows)
     conf = F.round(F.greatest(F.col("probability"), 1 - F.col("probability")), 4)
     verdicts = out.select(

@@ -10,6 +10,7 @@ from lurekit.functions import (
     is_content_word,
     label_rule,
     normalize_label,
+    scoring_words,
     text_length,
     word_count,
 )
@@ -120,3 +121,10 @@ def test_measures_and_content_words(spark):
 def test_blank(spark):
     df = spark.createDataFrame([(None,), ("",), (" 　 \n",), ("12345",)], "t string")
     assert [r.b for r in df.select(is_blank("t").alias("b")).collect()] == [None, True, True, False]
+
+
+def test_scoring_words_are_those_of_the_cleaned_text(spark):
+    df = spark.createDataFrame([(case[0],) for case in CLEANER_CASES] + [(None,), ("",), (" 1 ",)], "text string")
+    expected = F.array_remove(F.split(F.coalesce(clean_scoring_text("text"), F.lit("")), " "), "")
+    assert df.where(~scoring_words("text").eqNullSafe(expected)).count() == 0
+    assert scoring_words("text")._jc.toString().count("regexp_replace") < clean_scoring_text("text")._jc.toString().count("regexp_replace")
